@@ -42,39 +42,52 @@ def is_usable(probs: str | Column, width: int = HORIZON) -> Column:
 
 
 def normalize_round(probs: str | Column, places: int = 4, width: int = HORIZON) -> Column:
-    """Divide by the row total and round half-even; a zero row becomes flat."""
+    """Divide by the row total and round half-even; a zero row becomes flat.
+
+    ``probs`` should be a column reference: it is read several times.
+    """
     p = _sql(probs).cast("array<double>")
     s = array_sum(p)
     scale = float(10 ** places)
-    normalised = F.when(s == 0, flat(1.0 / width, width)).otherwise(F.transform(p, lambda x: x / s))
-    return F.transform(normalised, lambda x: F.rint(x * scale) / scale)
+    return F.when(s == 0, F.transform(flat(1.0 / width, width), lambda x: F.rint(x * scale) / scale)).otherwise(
+        F.transform(p, lambda x: F.rint(x / s * scale) / scale))
+
+
+def with_normalize_round(df, src: str, dst: str, places: int = 4, width: int = HORIZON):
+    """:func:`normalize_round` with the row total computed once as a column."""
+    scale = float(10 ** places)
+    df = df.withColumn("_nr_s", array_sum(F.col(src).cast("array<double>")))
+    out = F.when(F.col("_nr_s") == 0, F.transform(flat(1.0 / width, width), lambda x: F.rint(x * scale) / scale)) \
+        .otherwise(F.transform(src, lambda x: F.rint(x / F.col("_nr_s") * scale) / scale))
+    return df.withColumn(dst, out).drop("_nr_s")
 
 
-def round_preserving_sum(probs: str | Column, places: int = 4, width: int = HORIZON) -> Column:
-    """Round to ``places`` decimals so that the row still sums to exactly 1.
+def with_round_preserving_sum(df, src: str, dst: str, places: int = 4, width: int = HORIZON):
+    """Round ``src`` to ``places`` decimals so that each row sums to exactly 1.
 
     In units of 10^-places: floor every entry, then give one extra unit to the
     entries with the largest remainders, the earlier day first on ties.  A
     zero row becomes flat first.
+
+    Intermediate arrays are separate columns used only as the array argument
+    of a higher-order function, so each is evaluated once per row even when
+    the optimizer folds the projections together.
     """
-    p = _sql(probs).cast("array<double>")
-    s = array_sum(p)
     units = 10 ** places
-    base = F.when(s == 0, flat(1.0 / width, width)).otherwise(F.transform(p, lambda x: x / s))
-    q = F.transform(base, lambda x: x * float(units))
-    return _distribute_units(q, units, width)
-
-
-def _distribute_units(q: Column, units: int, width: int) -> Column:
-    fl = F.transform(q, lambda x: F.floor(x))
-    rem = F.zip_with(q, fl, lambda a, b: a - b)
-    deficit = F.lit(units) - F.aggregate(fl, F.lit(0).cast("bigint"), lambda a, b: a + b)
-    idx = F.sequence(F.lit(0), F.lit(width - 1))
-
-    def rank(k):
-        return F.size(F.filter(idx, lambda j: (rem[j] > rem[k]) | ((rem[j] == rem[k]) & (j < k))))
-
-    return F.transform(idx, lambda k: (fl[k] + F.when(rank(k) < deficit, 1).otherwise(0)) / float(units))
+    df = df.withColumn("_rp_s", array_sum(F.col(src).cast("array<double>")))
+    q = F.when(F.col("_rp_s") == 0, flat(float(units) / width, width)).otherwise(
+        F.transform(src, lambda x: x / F.col("_rp_s") * float(units)))
+    df = df.withColumn("_rp_q", q)
+    df = (df.withColumn("_rp_parts", F.array_sort(F.transform(
+              "_rp_q", lambda x, k: F.struct((F.floor(x) - x).alias("neg_rem"), k.alias("k"),
+                                             F.floor(x).alias("fl")))))
+            .withColumn("_rp_def", F.lit(units) - F.aggregate("_rp_q", F.lit(0).cast("bigint"),
+                                                              lambda a, x: a + F.floor(x))))
+    df = df.withColumn("_rp_units", F.array_sort(F.transform(
+        "_rp_parts", lambda p, i: F.struct(p["k"].alias("k"),
+                                           (p["fl"] + F.when(i < F.col("_rp_def"), 1).otherwise(0)).alias("u")))))
+    out = F.transform("_rp_units", lambda p: p["u"] / float(units))
+    return df.withColumn(dst, out).drop("_rp_s", "_rp_q", "_rp_parts", "_rp_def", "_rp_units")
 
 
 def ranked_probability_score(probs: str | Column, target_day: str | Column, width: int = HORIZON) -> Column:
