@@ -24,15 +24,16 @@ def prepare_panel(raw: DataFrame, values: tuple[str, ...] | list[str] = PANEL_VA
 
     Where a key repeats, the row with the largest ``sold_quantity`` wins (null
     lowest); remaining ties go to the largest of the other values, so the
-    result does not depend on file order.  Rows whose date does not parse are
-    left out.
+    result does not depend on file order and every job sees the same rows.
+    Rows whose date does not parse are left out.  A job that needs demand
+    only reads just that column.
 
     The panel is hash-partitioned by ``sku`` once; every per-SKU window and
     aggregate downstream reuses that partitioning without another shuffle.
     """
-    order = [c for c in PANEL_VALUES if c in values]
-    if DEMAND not in order:
-        order = [DEMAND, *order]
+    # Demand alone is the same whichever repeat wins; any other column needs
+    # the full tie-break so that every job sees the same panel.
+    order = [DEMAND] if set(values) <= {DEMAND} else list(PANEL_VALUES)
     parsed = raw.select("sku", parse_date("date").alias("date"), *order).where(
         F.col("sku").isNotNull() & F.col("date").isNotNull())
     kept = (parsed.repartition("sku")

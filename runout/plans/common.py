@@ -13,7 +13,8 @@ def sales_panel(spark: SparkSession, data_dir: str, values=PANEL_VALUES) -> Data
 
     Only the columns in ``values`` are read from storage.
     """
-    raw = load(spark, data_dir, "daily_sales", ["sku", "date", *[c for c in PANEL_VALUES if c in values or c == "sold_quantity"]])
+    needed = ["sold_quantity"] if set(values) <= {"sold_quantity"} else list(PANEL_VALUES)
+    raw = load(spark, data_dir, "daily_sales", ["sku", "date", *needed])
     return prepare_panel(raw, values)
 
 
@@ -31,3 +32,32 @@ def truth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "model_forecasts")
+
+
+PANEL_SQL = """p AS (
+  SELECT sku, d AS date, sold_quantity, current_price, currency, listing_type,
+         shipping_logistic_type, shipping_payment, minutes_active
+  FROM (
+    SELECT *, row_number() OVER (
+             PARTITION BY sku, d
+             ORDER BY sold_quantity DESC NULLS LAST, current_price DESC NULLS LAST,
+                      minutes_active DESC NULLS LAST, currency DESC NULLS LAST, listing_type DESC NULLS LAST,
+                      shipping_logistic_type DESC NULLS LAST, shipping_payment DESC NULLS LAST) AS rn
+    FROM (SELECT * EXCLUDE (date),
+                 CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                      THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS d
+          FROM daily_sales)
+    WHERE d IS NOT NULL AND sku IS NOT NULL)
+  WHERE rn = 1)"""
+"""DuckDB text of the clean panel P, as a CTE named ``p``: one row per
+(sku, date), the largest quantity kept, ties broken by the other values."""
+
+HORIZON_SQL = PANEL_SQL + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sku ORDER BY date DESC) AS rn,
+         count(sold_quantity) OVER (PARTITION BY sku) AS n_demand
+  FROM p),
+horizon AS (
+  SELECT sku, CAST(30 - rn AS INT) AS k, CAST(coalesce(sold_quantity, 0) AS BIGINT) AS sold
+  FROM ranked WHERE n_demand > 30 AND rn <= 30)"""
+"""DuckDB CTEs ``p``, ``ranked`` and ``horizon`` (sku, k, sold) of the holdout."""

@@ -13,7 +13,7 @@ from ..operators import splits as sp
 from ..session import output_path, write_and_reload
 from ..sources.tables import load
 from ..spec import ATTRIBUTES, DEMAND, HORIZON, MEASURES, MIN_HISTORY, SEED
-from .common import listings, requests, sales_panel, truth
+from .common import HORIZON_SQL, PANEL_SQL, listings, requests, sales_panel, truth
 
 
 def ingest_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,3 +253,130 @@ def month_week_profile(spark, data_dir):
 
 def profile_extremes(spark, data_dir):
     return sr.profile_extremes(_long(spark, data_dir))
+
+
+
+
+HOLDOUT_SPLIT_SQL = "WITH " + HORIZON_SQL + """
+SELECT sku, date, sold_quantity,
+       CASE WHEN rn <= 30 THEN 'horizon' ELSE 'history' END AS part,
+       CASE WHEN rn <= 30 THEN CAST(30 - rn AS INT) END AS horizon_day
+FROM ranked WHERE n_demand > 30"""
+
+RECENT_HISTORY_SQL = "WITH " + PANEL_SQL + """,
+r AS (SELECT p.*, row_number() OVER (PARTITION BY sku ORDER BY date DESC) AS rn
+      FROM p WHERE sku IN (SELECT sku FROM stock_requests)),
+k AS (SELECT *, count(*) OVER (PARTITION BY sku) AS kept FROM r WHERE rn <= 29)
+SELECT sku, date, sold_quantity, current_price, minutes_active, CAST(kept - rn AS INT) AS pos FROM k"""
+
+FILTER_MIN_HISTORY_SQL = "WITH " + PANEL_SQL + """
+SELECT sku, count(sold_quantity) AS n_rows FROM p GROUP BY sku HAVING count(sold_quantity) > 30"""
+
+DROP_ZERO_DEMAND_SQL = "WITH " + HORIZON_SQL + """
+SELECT sku, CAST(sum(sold) AS BIGINT) AS horizon_total FROM horizon GROUP BY sku HAVING sum(sold) > 0"""
+
+CUMULATIVE_DEMAND_SQL = "WITH " + HORIZON_SQL + """
+SELECT sku, k, sold, CAST(sum(sold) OVER (PARTITION BY sku ORDER BY k) AS BIGINT) AS cumulative FROM horizon"""
+
+STOCKOUT_CANDIDATES_SQL = "WITH " + HORIZON_SQL + """,
+c AS (SELECT sku, k, CAST(sum(sold) OVER (PARTITION BY sku ORDER BY k) AS BIGINT) AS cum FROM horizon)
+SELECT sku, cum AS target_stock, CAST(min(k) AS INT) AS target_day FROM c WHERE cum > 0 GROUP BY sku, cum"""
+
+UNREQUESTED_SKUS_SQL = "WITH " + PANEL_SQL + """
+SELECT sku, count(*) AS n_rows FROM p WHERE sku NOT IN (SELECT sku FROM stock_requests) GROUP BY sku"""
+
+RESTRICT_TO_REQUESTS_SQL = "WITH " + PANEL_SQL + """
+SELECT sku, date, sold_quantity FROM p WHERE sku IN (SELECT sku FROM stock_requests)"""
+
+ENRICH_WITH_ITEMS_SQL = "WITH " + PANEL_SQL + """
+SELECT p.sku, p.date, p.sold_quantity, l.item_domain_id, l.item_id, l.site_id, l.product_id, l.product_family_id
+FROM p JOIN listings l ON p.sku = l.sku"""
+
+ATTACH_REQUESTS_SQL = "WITH " + PANEL_SQL + """,
+s AS (SELECT sku, count(*) AS n_rows, avg(sold_quantity) AS mean_sold FROM p GROUP BY sku)
+SELECT r.request_id, r.sku, r.target_stock, s.sku IS NOT NULL AS found, s.n_rows, s.mean_sold
+FROM stock_requests r LEFT JOIN s ON r.sku = s.sku"""
+
+LATEST_SNAPSHOT_SQL = "WITH " + PANEL_SQL + """
+SELECT sku,
+       arg_max(current_price, date) FILTER (WHERE current_price IS NOT NULL) AS current_price,
+       arg_max(minutes_active, date) FILTER (WHERE minutes_active IS NOT NULL) AS minutes_active,
+       arg_max(currency, date) FILTER (WHERE currency IS NOT NULL) AS currency,
+       arg_max(listing_type, date) FILTER (WHERE listing_type IS NOT NULL) AS listing_type,
+       arg_max(shipping_logistic_type, date) FILTER (WHERE shipping_logistic_type IS NOT NULL)
+           AS shipping_logistic_type,
+       arg_max(shipping_payment, date) FILTER (WHERE shipping_payment IS NOT NULL) AS shipping_payment
+FROM p GROUP BY sku"""
+
+CALENDAR_PARTS_SQL = """
+WITH d AS (SELECT DISTINCT CAST(try_strptime(date, '%Y-%m-%d') AS DATE) AS date FROM daily_sales
+           WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
+SELECT date, CAST(day(date) AS INT) AS day, CAST(month(date) AS INT) AS month,
+       CAST(isodow(date) - 1 AS INT) AS weekday,
+       CAST(floor(4 * day(date) / (day(last_day(date)) + 1)) AS INT) AS week_of_month
+FROM d WHERE date IS NOT NULL"""
+
+SERIES_SPAN_SQL = "WITH " + PANEL_SQL + """,
+s AS (SELECT sku, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date FROM p GROUP BY sku)
+SELECT sku, n_rows, first_date, last_date, CAST(last_date - first_date AS INT) AS days_between,
+       CAST(day(last_date) AS INT) AS last_day, CAST(month(last_date) AS INT) AS last_month,
+       CAST(isodow(last_date) - 1 AS INT) AS last_weekday,
+       CAST(floor(4 * day(last_date) / (day(last_day(last_date)) + 1)) AS INT) AS last_week_of_month
+FROM s"""
+
+MEASURE_LONG_SQL = PANEL_SQL + """,
+long AS (
+  SELECT sku, date, m.measure, m.value FROM p,
+  (VALUES ('sold_quantity'), ('current_price'), ('minutes_active')) AS t(measure_name)
+  CROSS JOIN LATERAL (SELECT measure_name AS measure,
+      CASE measure_name WHEN 'sold_quantity' THEN CAST(p.sold_quantity AS DOUBLE)
+                        WHEN 'current_price' THEN p.current_price ELSE p.minutes_active END AS value) AS m),
+lp AS (
+  SELECT *, CASE WHEN value IS NOT NULL THEN
+              CAST(count(value) OVER (PARTITION BY sku, measure ORDER BY date ROWS UNBOUNDED PRECEDING) - 1 AS INT)
+            END AS pos,
+         count(value) OVER (PARTITION BY sku, measure) AS n
+  FROM long)"""
+"""DuckDB CTE ``lp``: the measures in long form with position among non-null values."""
+
+STAT_BLOCK_SQL = "WITH " + MEASURE_LONG_SQL + """
+SELECT sku, measure, coalesce(sum(value), 0) AS sum, coalesce(avg(value), 0) AS mean,
+       coalesce(median(value), 0) AS median, coalesce(stddev_pop(value), 0) AS std,
+       coalesce(var_pop(value), 0) AS var, coalesce(var_pop(value) > stddev_pop(value), false) AS var_gt_std,
+       coalesce(min(value), 0) AS min, coalesce(max(value), 0) AS max,
+       coalesce(sum(value * value), 0) AS abs_energy,
+       count(*) FILTER (WHERE value = 0) AS zeros, count(*) FILTER (WHERE value <> 0) AS non_zeros
+FROM lp GROUP BY sku, measure"""
+
+BASIC_STATS_SQL = "WITH " + MEASURE_LONG_SQL + """
+SELECT sku, measure, coalesce(sum(value), 0) AS sum, avg(value) AS mean, stddev_samp(value) AS std,
+       min(value) AS min, max(value) AS max
+FROM lp GROUP BY sku, measure"""
+
+LAST_LOCATIONS_SQL = "WITH " + MEASURE_LONG_SQL + """,
+e AS (SELECT sku, measure, max(value) AS mx, min(value) AS mn FROM lp GROUP BY sku, measure)
+SELECT lp.sku, lp.measure,
+       CAST(coalesce(max(pos) FILTER (WHERE value = mx), -1) AS INT) AS last_max,
+       CAST(coalesce(max(pos) FILTER (WHERE value = mn), -1) AS INT) AS last_min,
+       CAST(coalesce(max(pos) FILTER (WHERE value = 0), -1) AS INT) AS last_zero,
+       CAST(coalesce(max(pos) FILTER (WHERE value <> 0), -1) AS INT) AS last_non_zero
+FROM lp JOIN e ON lp.sku = e.sku AND lp.measure = e.measure GROUP BY lp.sku, lp.measure"""
+
+TAIL_ENERGY_RATIO_SQL = "WITH " + MEASURE_LONG_SQL + """
+SELECT sku, measure,
+  coalesce(CASE WHEN sum(value * value) > 0 THEN sum(value * value) FILTER (WHERE pos >= n - greatest(1, n // 3))
+                / sum(value * value) END, 0) AS energy_ratio_3,
+  coalesce(CASE WHEN sum(value * value) > 0 THEN sum(value * value) FILTER (WHERE pos >= n - greatest(1, n // 5))
+                / sum(value * value) END, 0) AS energy_ratio_5,
+  coalesce(CASE WHEN sum(value * value) > 0 THEN sum(value * value) FILTER (WHERE pos >= n - greatest(1, n // 10))
+                / sum(value * value) END, 0) AS energy_ratio_10
+FROM lp GROUP BY sku, measure"""
+
+LAG_VECTOR_SQL = "WITH " + PANEL_SQL + """,
+s AS (SELECT sku, list(CAST(coalesce(sold_quantity, 0) AS BIGINT) ORDER BY date) AS x FROM p GROUP BY sku)
+SELECT sku, list_concat(list_transform(range(greatest(0, 29 - len(x))), lambda i: CAST(-1 AS BIGINT)),
+                        x[greatest(1, len(x) - 28):]) AS lags FROM s"""
+
+ONE_HOT_TRUTH_SQL = """
+SELECT request_id, list_transform(range(30), lambda k: CASE WHEN k = target_day THEN 1.0 ELSE 0.0 END) AS truth
+FROM stockout_days"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import group as gr
 from ..operators.panel import panel_with_group
 from ..spec import ATTRIBUTES, DEMAND, GROUP, MEASURES
-from .common import listings, sales_panel
+from .common import PANEL_SQL, listings, sales_panel
 
 
 def grouped_panel(spark: SparkSession, data_dir: str, values=MEASURES) -> DataFrame:
@@ -67,3 +67,38 @@ def group_features_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     skus = pg.select("sku", GROUP).distinct()
     return gr.attach_group_features(skus, summary).select(
         "sku", GROUP, "group_rows", "group_skus", "group_mean", "group_std")
+
+
+GROUPED_SQL = PANEL_SQL + """,
+g AS (SELECT p.*, coalesce(l.item_domain_id, 'None') AS item_domain_id FROM p JOIN listings l ON p.sku = l.sku),
+gl AS (
+  SELECT item_domain_id, sku, date, m.measure, m.value FROM g,
+  (VALUES ('sold_quantity'), ('current_price'), ('minutes_active')) AS t(measure_name)
+  CROSS JOIN LATERAL (SELECT measure_name AS measure,
+      CASE measure_name WHEN 'sold_quantity' THEN CAST(g.sold_quantity AS DOUBLE)
+                        WHEN 'current_price' THEN g.current_price ELSE g.minutes_active END AS value) AS m)"""
+"""DuckDB CTEs ``g`` (panel rows with their category) and ``gl`` (long form)."""
+
+GROUP_SIZE_SQL = "WITH " + GROUPED_SQL + """
+SELECT item_domain_id, count(*) AS n_rows, count(DISTINCT sku) AS n_skus FROM g GROUP BY item_domain_id"""
+
+GROUP_STATS_SQL = "WITH " + GROUPED_SQL + """
+SELECT item_domain_id, measure, coalesce(sum(value), 0) AS sum, coalesce(avg(value), 0) AS mean,
+       coalesce(median(value), 0) AS median, coalesce(stddev_pop(value), 0) AS std,
+       coalesce(var_pop(value), 0) AS var, coalesce(var_pop(value) > stddev_pop(value), false) AS var_gt_std,
+       coalesce(min(value), 0) AS min, coalesce(max(value), 0) AS max,
+       coalesce(sum(value * value), 0) AS abs_energy,
+       count(*) FILTER (WHERE value = 0) AS zeros, count(*) FILTER (WHERE value <> 0) AS non_zeros
+FROM gl GROUP BY item_domain_id, measure"""
+
+GROUP_DAILY_SQL = "WITH " + GROUPED_SQL + """
+SELECT item_domain_id, date, measure, count(value) AS count, sum(value) AS sum, avg(value) AS mean,
+       stddev_samp(value) AS std, var_samp(value) AS var,
+       count(*) FILTER (WHERE value = 0) AS zeros, count(*) FILTER (WHERE value <> 0) AS non_zeros
+FROM gl GROUP BY item_domain_id, date, measure"""
+
+GROUP_FEATURES_ATTACH_SQL = "WITH " + GROUPED_SQL + """,
+s AS (SELECT item_domain_id, count(*) AS group_rows, count(DISTINCT sku) AS group_skus,
+             avg(sold_quantity) AS group_mean, stddev_pop(sold_quantity) AS group_std FROM g GROUP BY item_domain_id)
+SELECT DISTINCT g.sku, g.item_domain_id, s.group_rows, s.group_skus, s.group_mean, s.group_std
+FROM g JOIN s ON g.item_domain_id = s.item_domain_id"""

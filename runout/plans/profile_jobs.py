@@ -9,7 +9,7 @@ from ..operators import profile as pr
 from ..session import output_path
 from ..sources.tables import load
 from ..spec import ATTRIBUTES, DEMAND, MEASURES
-from .common import listings, requests, sales_panel
+from .common import PANEL_SQL, listings, requests, sales_panel
 
 LISTING_CATEGORIES = ["item_domain_id", "site_id", "product_id", "product_family_id"]
 
@@ -119,3 +119,36 @@ def dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, "metadata")
     out.coalesce(1).write.mode("overwrite").json(path)
     return spark.read.schema(out.schema).json(path)
+
+
+VALUE_SHARES_SQL = "WITH " + PANEL_SQL + """,
+long AS (SELECT 'currency' AS "column", currency AS value FROM p UNION ALL
+         SELECT 'listing_type', listing_type FROM p UNION ALL
+         SELECT 'shipping_logistic_type', shipping_logistic_type FROM p UNION ALL
+         SELECT 'shipping_payment', shipping_payment FROM p),
+c AS (SELECT "column", value, count(*) AS count FROM long WHERE value IS NOT NULL GROUP BY "column", value)
+SELECT "column", value, count, round(count * 100.0 / sum(count) OVER (PARTITION BY "column"), 2) AS pct FROM c"""
+
+HISTORY_LENGTH_DISTRIBUTION_SQL = "WITH " + PANEL_SQL + """,
+n AS (SELECT sku, count(*) AS n_rows FROM p GROUP BY sku)
+SELECT 'all' AS cohort, n_rows, count(*) AS skus FROM n GROUP BY n_rows
+UNION ALL
+SELECT 'requested', n_rows, count(*) FROM n WHERE sku IN (SELECT sku FROM stock_requests) GROUP BY n_rows"""
+
+DATASET_PROFILE_SQL = "WITH " + PANEL_SQL + """
+SELECT (SELECT count(*) FROM daily_sales) AS raw_rows, (SELECT count(*) FROM p) AS panel_rows,
+       (SELECT count(DISTINCT sku) FROM p) AS skus, (SELECT count(*) FROM listings) AS listed_skus,
+       (SELECT count(DISTINCT item_title) FROM listings) AS titles, (SELECT count(DISTINCT date) FROM p) AS dates,
+       (SELECT min(date) FROM p) AS first_date, (SELECT max(date) FROM p) AS last_date,
+       (SELECT count(*) FROM stock_requests) AS requests,
+       (SELECT count(DISTINCT sku) FROM stock_requests) AS requested_skus"""
+
+NUMERIC_PROFILE_SQL = "WITH " + PANEL_SQL + """,
+long AS (SELECT 'sold_quantity' AS "column", CAST(sold_quantity AS DOUBLE) AS v FROM p UNION ALL
+         SELECT 'current_price', current_price FROM p UNION ALL
+         SELECT 'minutes_active', minutes_active FROM p UNION ALL
+         SELECT 'target_stock', CAST(target_stock AS DOUBLE) FROM stock_requests)
+SELECT "column", count(v) AS count, min(v) AS min, max(v) AS max, avg(v) AS mean, sum(v) AS sum,
+       var_samp(v) AS var, stddev_samp(v) AS std, count(DISTINCT v) AS distinct,
+       count(*) FILTER (WHERE v IS NULL) AS nulls
+FROM long GROUP BY 1"""
