@@ -1,0 +1,12 @@
+"""Latest non-null values per SKU."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_rows(panel: DataFrame, cols) -> DataFrame:
+    """Per SKU, each column's value on the latest date where it is not null."""
+    return panel.groupBy("sku").agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("date"))).alias(c) for c in cols])
