@@ -1,0 +1,8 @@
+"""Streaming.
+
+Every input of the forecasting workload (daily sales, listings, requests,
+delivered forecasts) arrives as a whole batch table, and no job keeps state
+between runs, so the package has no streaming queries.  The batch jobs read
+Parquet through ``spark.read`` and are idempotent: rerunning a job
+overwrites its outputs, and the backtest appends to its results log.
+"""
