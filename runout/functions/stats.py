@@ -28,7 +28,9 @@ def stat_block(v: str | Column, fields: tuple[str, ...] = STAT_FIELDS) -> list[C
         "median": F.coalesce(F.median(v), zero),
         "std": F.coalesce(std, zero),
         "var": F.coalesce(var, zero),
-        "var_gt_std": F.coalesce(var > std, F.lit(False)),
+        # var > std holds exactly when var > 1; comparing with 1 keeps the
+        # flag stable when rounding leaves a variance of 1 a bit above or below.
+        "var_gt_std": F.coalesce(var > F.lit(1.0 + 1e-12), F.lit(False)),
         "min": F.coalesce(F.min(v), zero),
         "max": F.coalesce(F.max(v), zero),
         "abs_energy": F.coalesce(F.sum(v * v), zero),

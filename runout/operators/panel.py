@@ -19,21 +19,30 @@ def parse_date(c: str = "date"):
     return F.when(text.rlike(DATE_PATTERN), F.expr(f"try_to_date(`{c}`, 'yyyy-MM-dd')"))
 
 
+def tie_break_columns(values) -> list[str]:
+    """Columns a job must read to pick the same repeat as the full panel.
+
+    Repeats are ranked by the values in ``PANEL_VALUES`` order, so the
+    winner's values up to a column depend only on the columns up to it: a
+    job needs the prefix ending at the last column it uses.
+    """
+    last = max([PANEL_VALUES.index(c) for c in values if c in PANEL_VALUES] + [0])
+    return list(PANEL_VALUES[:last + 1])
+
+
 def prepare_panel(raw: DataFrame, values: tuple[str, ...] | list[str] = PANEL_VALUES) -> DataFrame:
     """One row per (sku, date) with the date parsed.
 
     Where a key repeats, the row with the largest ``sold_quantity`` wins (null
     lowest); remaining ties go to the largest of the other values, so the
-    result does not depend on file order and every job sees the same rows.
-    Rows whose date does not parse are left out.  A job that needs demand
-    only reads just that column.
+    result does not depend on file order and every job sees the same values.
+    Rows whose date does not parse are left out.  Only the columns up to the
+    last one a job uses are read (see :func:`tie_break_columns`).
 
     The panel is hash-partitioned by ``sku`` once; every per-SKU window and
     aggregate downstream reuses that partitioning without another shuffle.
     """
-    # Demand alone is the same whichever repeat wins; any other column needs
-    # the full tie-break so that every job sees the same panel.
-    order = [DEMAND] if set(values) <= {DEMAND} else list(PANEL_VALUES)
+    order = tie_break_columns(values)
     parsed = raw.select("sku", parse_date("date").alias("date"), *order).where(
         F.col("sku").isNotNull() & F.col("date").isNotNull())
     kept = (parsed.repartition("sku")

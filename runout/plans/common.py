@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.panel import PANEL_VALUES, prepare_panel
+from ..operators.panel import PANEL_VALUES, prepare_panel, tie_break_columns
 from ..sources.tables import load
 
 
@@ -13,8 +13,7 @@ def sales_panel(spark: SparkSession, data_dir: str, values=PANEL_VALUES) -> Data
 
     Only the columns in ``values`` are read from storage.
     """
-    needed = ["sold_quantity"] if set(values) <= {"sold_quantity"} else list(PANEL_VALUES)
-    raw = load(spark, data_dir, "daily_sales", ["sku", "date", *needed])
+    raw = load(spark, data_dir, "daily_sales", ["sku", "date", *tie_break_columns(values)])
     return prepare_panel(raw, values)
 
 
