@@ -342,7 +342,9 @@ lp AS (
 STAT_BLOCK_SQL = "WITH " + MEASURE_LONG_SQL + """
 SELECT sku, measure, coalesce(sum(value), 0) AS sum, coalesce(avg(value), 0) AS mean,
        coalesce(median(value), 0) AS median, coalesce(stddev_pop(value), 0) AS std,
-       coalesce(var_pop(value), 0) AS var, coalesce(var_pop(value) > stddev_pop(value), false) AS var_gt_std,
+       coalesce(var_pop(value), 0) AS var, coalesce(count(value) * sum(CAST(value AS DECIMAL(38, 6)) * CAST(value AS DECIMAL(38, 6)))
+                - sum(CAST(value AS DECIMAL(38, 6))) * sum(CAST(value AS DECIMAL(38, 6)))
+                > count(value) * count(value), false) AS var_gt_std,
        coalesce(min(value), 0) AS min, coalesce(max(value), 0) AS max,
        coalesce(sum(value * value), 0) AS abs_energy,
        count(*) FILTER (WHERE value = 0) AS zeros, count(*) FILTER (WHERE value <> 0) AS non_zeros

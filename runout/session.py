@@ -2,11 +2,17 @@
 
 Jobs write to a shared folder so that executors lost mid-run can recompute
 from stored stages.  The folder is read from the session: ``runout.output.dir``
-when set, else a ``runout`` folder below ``spark.checkpoint.dir``.
+when set, else a ``runout`` folder below ``spark.checkpoint.dir``.  A
+single-machine session (``local`` master) without either setting gets a
+fresh scratch folder of its own, recorded as its checkpoint folder; on a
+cluster the setting is required, since a folder on one machine is not
+visible to the executors.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,9 +31,13 @@ def output_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            "no output folder: set runout.output.dir or spark.checkpoint.dir on the session"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no output folder: set runout.output.dir or spark.checkpoint.dir on the session"
+            )
+        base = tempfile.mkdtemp(prefix="runout-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/") + "/runout"
 
 
