@@ -339,17 +339,71 @@ lp AS (
   FROM long)"""
 """DuckDB CTE ``lp``: the measures in long form with position among non-null values."""
 
+def stat_columns_sql(v: str = "value") -> str:
+    """DuckDB select list of the eleven summary statistics of ``v``.
+
+    var > std holds exactly when var > 1, stated here in exact decimal
+    arithmetic so that a variance of exactly 1 is not flipped by rounding.
+    """
+    dv = f"CAST({v} AS DECIMAL(38, 6))"
+    return f"""coalesce(sum({v}), 0) AS sum, coalesce(avg({v}), 0) AS mean,
+       coalesce(median({v}), 0) AS median, coalesce(stddev_pop({v}), 0) AS std,
+       coalesce(var_pop({v}), 0) AS var,
+       coalesce(count({v}) * sum({dv} * {dv}) - sum({dv}) * sum({dv}) > count({v}) * count({v}), false)
+         AS var_gt_std,
+       coalesce(min({v}), 0) AS min, coalesce(max({v}), 0) AS max,
+       coalesce(sum({v} * {v}), 0) AS abs_energy,
+       count(*) FILTER (WHERE {v} = 0) AS zeros, count(*) FILTER (WHERE {v} <> 0) AS non_zeros"""
+
+
 STAT_BLOCK_SQL = "WITH " + MEASURE_LONG_SQL + """
-SELECT sku, measure, coalesce(sum(value), 0) AS sum, coalesce(avg(value), 0) AS mean,
-       coalesce(median(value), 0) AS median, coalesce(stddev_pop(value), 0) AS std,
-       coalesce(var_pop(value), 0) AS var, coalesce(count(value) * sum(CAST(value AS DECIMAL(38, 6)) * CAST(value AS DECIMAL(38, 6)))
-                - sum(CAST(value AS DECIMAL(38, 6))) * sum(CAST(value AS DECIMAL(38, 6)))
-                > count(value) * count(value), false) AS var_gt_std,
-       coalesce(min(value), 0) AS min, coalesce(max(value), 0) AS max,
-       coalesce(sum(value * value), 0) AS abs_energy,
-       count(*) FILTER (WHERE value = 0) AS zeros, count(*) FILTER (WHERE value <> 0) AS non_zeros
+SELECT sku, measure, """ + stat_columns_sql() + """
 FROM lp GROUP BY sku, measure"""
 
+_SERIES_KEYS_SQL = """,
+keys AS (SELECT DISTINCT sku, measure FROM lp),
+nn AS (SELECT sku, measure, date, value, pos, n FROM lp WHERE value IS NOT NULL)"""
+
+CHANGE_STATS_SQL = "WITH " + MEASURE_LONG_SQL + _SERIES_KEYS_SQL + """,
+d AS (SELECT sku, measure, value - lag(value) OVER (PARTITION BY sku, measure ORDER BY date) AS dv FROM nn),
+kd AS (SELECT keys.sku, keys.measure, k.kind,
+              CASE k.kind WHEN 'change' THEN d.dv ELSE abs(d.dv) END AS value
+       FROM keys CROSS JOIN (VALUES ('change'), ('abs_change')) AS k(kind)
+       LEFT JOIN d ON d.sku = keys.sku AND d.measure = keys.measure)
+SELECT sku, measure, kind, """ + stat_columns_sql() + """
+FROM kd GROUP BY sku, measure, kind"""
+
+TAIL_STATS_SQL = "WITH " + MEASURE_LONG_SQL + _SERIES_KEYS_SQL + """,
+kd AS (SELECT keys.sku, keys.measure, z.size, nn.value
+       FROM keys CROSS JOIN (VALUES (3), (5)) AS z(size)
+       LEFT JOIN nn ON nn.sku = keys.sku AND nn.measure = keys.measure AND nn.pos >= nn.n - z.size)
+SELECT sku, measure, CAST(size AS INT) AS size, """ + stat_columns_sql() + """
+FROM kd GROUP BY sku, measure, size"""
+
+WEEKDAY_PROFILE_SQL = "WITH " + MEASURE_LONG_SQL + _SERIES_KEYS_SQL + """,
+kd AS (SELECT keys.sku, keys.measure, w.weekday, nn.value
+       FROM keys CROSS JOIN (SELECT CAST(range AS INT) AS weekday FROM range(7)) AS w
+       LEFT JOIN nn ON nn.sku = keys.sku AND nn.measure = keys.measure AND isodow(nn.date) - 1 = w.weekday)
+SELECT sku, measure, weekday, """ + stat_columns_sql() + """
+FROM kd GROUP BY sku, measure, weekday"""
+
+MONTH_WEEK_PROFILE_SQL = "WITH " + MEASURE_LONG_SQL + _SERIES_KEYS_SQL + """,
+kd AS (SELECT keys.sku, keys.measure, b.bucket, nn.value
+       FROM keys CROSS JOIN (SELECT CAST(range AS INT) AS bucket FROM range(4)) AS b
+       LEFT JOIN nn ON nn.sku = keys.sku AND nn.measure = keys.measure
+                   AND floor(4 * day(nn.date) / (day(last_day(nn.date)) + 1)) = b.bucket)
+SELECT sku, measure, bucket, """ + stat_columns_sql() + """
+FROM kd GROUP BY sku, measure, bucket"""
+
+SYMMETRY_FLAGS_SQL = "WITH " + MEASURE_LONG_SQL + """,
+s AS (SELECT sku, measure, count(value) AS n, avg(value) AS mean, median(value) AS median,
+             max(value) - min(value) AS spread FROM lp GROUP BY sku, measure)
+SELECT sku, measure,
+       coalesce(n > 0 AND spread > 0 AND abs(mean - median) < 0.3 * spread, false) AS symmetric_03,
+       coalesce(n > 0 AND spread > 0 AND abs(mean - median) < 0.5 * spread, false) AS symmetric_05,
+       coalesce(n > 0 AND spread > 0 AND abs(mean - median) < 0.7 * spread, false) AS symmetric_07
+FROM s"""
+
 BASIC_STATS_SQL = "WITH " + MEASURE_LONG_SQL + """
 SELECT sku, measure, coalesce(sum(value), 0) AS sum, avg(value) AS mean, stddev_samp(value) AS std,
        min(value) AS min, max(value) AS max
@@ -382,3 +436,36 @@ SELECT sku, list_concat(list_transform(range(greatest(0, 29 - len(x))), lambda i
 ONE_HOT_TRUTH_SQL = """
 SELECT request_id, list_transform(range(30), lambda k: CASE WHEN k = target_day THEN 1.0 ELSE 0.0 END) AS truth
 FROM stockout_days"""
+
+MODE_COLUMNS = ("sold_quantity", "current_price", "minutes_active", "currency", "listing_type",
+                "shipping_logistic_type", "shipping_payment")
+
+
+def mode_sql(source: str, key: str) -> str:
+    """DuckDB CTEs ``mv`` (value counts per key and column) and ``best``
+    (the most frequent value, smallest first on a tie) over ``source``."""
+    numeric = ", ".join(f"('{c}', CAST({c} AS DOUBLE), NULL)" for c in MODE_COLUMNS[:3])
+    text = ", ".join(f"('{c}', NULL, {c})" for c in MODE_COLUMNS[3:])
+    return f""",
+cells AS (
+  SELECT {key}, c.column_name, c.num, c.txt FROM {source},
+  LATERAL (VALUES {numeric}, {text}) AS c(column_name, num, txt)),
+mv AS (SELECT {key}, column_name, num, txt, count(*) FILTER (WHERE num IS NOT NULL OR txt IS NOT NULL) AS c
+       FROM cells GROUP BY ALL),
+best AS (
+  SELECT {key}, column_name, num, txt, c FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key}, column_name
+                                 ORDER BY c DESC, num ASC NULLS LAST, txt COLLATE "C" ASC NULLS LAST) AS rn
+    FROM mv) WHERE rn = 1)"""
+
+
+def mode_text_sql(column="column_name") -> str:
+    return (f"CASE WHEN {column} = 'sold_quantity' THEN CAST(CAST(num AS BIGINT) AS VARCHAR) "
+            "WHEN num IS NOT NULL THEN CAST(num AS VARCHAR) ELSE txt END")
+
+
+SERIES_MODE_SQL = "WITH " + PANEL_SQL + mode_sql("p", "sku") + """,
+r AS (SELECT sku, count(*) AS n_rows FROM p GROUP BY sku)
+SELECT best.sku, column_name AS "column", """ + mode_text_sql() + """ AS mode, c AS mode_count,
+       c / n_rows AS mode_share
+FROM best JOIN r ON best.sku = r.sku"""

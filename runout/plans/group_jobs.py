@@ -9,6 +9,7 @@ from ..operators import group as gr
 from ..operators.panel import panel_with_group
 from ..spec import ATTRIBUTES, DEMAND, GROUP, MEASURES
 from .common import PANEL_SQL, listings, sales_panel
+from .data_jobs import mode_sql, mode_text_sql, stat_columns_sql
 
 
 def grouped_panel(spark: SparkSession, data_dir: str, values=MEASURES) -> DataFrame:
@@ -83,16 +84,12 @@ GROUP_SIZE_SQL = "WITH " + GROUPED_SQL + """
 SELECT item_domain_id, count(*) AS n_rows, count(DISTINCT sku) AS n_skus FROM g GROUP BY item_domain_id"""
 
 GROUP_STATS_SQL = "WITH " + GROUPED_SQL + """
-SELECT item_domain_id, measure, coalesce(sum(value), 0) AS sum, coalesce(avg(value), 0) AS mean,
-       coalesce(median(value), 0) AS median, coalesce(stddev_pop(value), 0) AS std,
-       coalesce(var_pop(value), 0) AS var, coalesce(count(value) * sum(CAST(value AS DECIMAL(38, 6)) * CAST(value AS DECIMAL(38, 6)))
-                - sum(CAST(value AS DECIMAL(38, 6))) * sum(CAST(value AS DECIMAL(38, 6)))
-                > count(value) * count(value), false) AS var_gt_std,
-       coalesce(min(value), 0) AS min, coalesce(max(value), 0) AS max,
-       coalesce(sum(value * value), 0) AS abs_energy,
-       count(*) FILTER (WHERE value = 0) AS zeros, count(*) FILTER (WHERE value <> 0) AS non_zeros
+SELECT item_domain_id, measure, """ + stat_columns_sql() + """
 FROM gl GROUP BY item_domain_id, measure"""
 
+GROUP_MODE_SQL = "WITH " + GROUPED_SQL + mode_sql("g", "item_domain_id") + """
+SELECT item_domain_id, column_name AS "column", """ + mode_text_sql() + """ AS mode, c AS mode_count FROM best"""
+
 GROUP_DAILY_SQL = "WITH " + GROUPED_SQL + """
 SELECT item_domain_id, date, measure, count(value) AS count, sum(value) AS sum, avg(value) AS mean,
        stddev_samp(value) AS std, var_samp(value) AS var,
