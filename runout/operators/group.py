@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import week_of_month, weekday
+from ..functions.expr import tie_key
 from ..functions.stats import bucketed_stat_blocks, stat_block, trend_aggregates, trend_from_aggregates
 from ..spec import GROUP, MEASURES
 from .series import series_mode
@@ -70,8 +71,11 @@ def group_calendar_profile(long: DataFrame) -> DataFrame:
 
 def _day_of(value, date="date", largest=True):
     """Day of month of the date holding the largest (smallest) value; the
-    earliest date wins a tie; dates without a value are skipped."""
+    earliest date wins a tie; dates without a value are skipped.  Floating
+    values equal to :data:`TIE_DIGITS` significant digits are a tie."""
     v = F.col(value)
+    if value not in ("zeros", "non_zeros"):
+        v = tie_key(v)
     key = F.when(v.isNotNull(), F.struct((-v if largest else v).alias("_k"), F.col(date).alias("_d")))
     return F.dayofmonth(F.min_by(F.col(date), key))
 

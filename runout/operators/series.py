@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.arrays import argmax_first, argmin_first
 from ..functions.calendar import week_of_month, weekday
-from ..functions.expr import num_text
+from ..functions.expr import num_text, tie_key
 from ..functions.stats import STAT_FIELDS, bucketed_stat_blocks, stat_block, trend_aggregates, trend_from_aggregates
 from ..spec import ATTRIBUTES, MEASURES
 
@@ -105,7 +105,9 @@ def profile_extreme_columns(profile_col: str) -> list[Column]:
     arr = F.col(profile_col)
     zeros = F.transform(arr, lambda s: s["zeros"])
     non_zeros = F.transform(arr, lambda s: s["non_zeros"])
-    means = F.transform(arr, lambda s: s["mean"])
+    # Bucket means equal to the tie digits are a tie, whatever the rounding
+    # of sums over buckets of different size.
+    means = F.transform(arr, lambda s: tie_key(s["mean"]))
     return [
         argmax_first(zeros).alias("most_zeros"), argmin_first(zeros).alias("least_zeros"),
         argmax_first(non_zeros).alias("most_non_zeros"), argmin_first(non_zeros).alias("least_non_zeros"),

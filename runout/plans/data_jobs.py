@@ -469,3 +469,14 @@ r AS (SELECT sku, count(*) AS n_rows FROM p GROUP BY sku)
 SELECT best.sku, column_name AS "column", """ + mode_text_sql() + """ AS mode, c AS mode_count,
        c / n_rows AS mode_share
 FROM best JOIN r ON best.sku = r.sku"""
+
+CHANGED_ATTRIBUTES_SQL = "WITH " + PANEL_SQL + """,
+cells AS (
+  SELECT sku, c.column_name, c.v FROM p,
+  LATERAL (VALUES ('currency', currency), ('listing_type', listing_type),
+                  ('shipping_logistic_type', shipping_logistic_type), ('shipping_payment', shipping_payment))
+    AS c(column_name, v)),
+cnt AS (SELECT sku, column_name, v, count(*) AS c FROM cells GROUP BY sku, column_name, v),
+s AS (SELECT sku, column_name, count(*) AS n_values, max(c) AS top, sum(c) AS n_rows
+      FROM cnt GROUP BY sku, column_name)
+SELECT column_name AS "column", sku, n_values, top / n_rows AS mode_share FROM s WHERE n_values >= 2"""

@@ -9,6 +9,7 @@ from ..operators import group as gr
 from ..operators.panel import panel_with_group
 from ..spec import ATTRIBUTES, DEMAND, GROUP, MEASURES
 from .common import PANEL_SQL, listings, sales_panel
+from ..functions.expr import tie_key_sql
 from .data_jobs import mode_sql, mode_text_sql, stat_columns_sql
 
 
@@ -101,3 +102,60 @@ s AS (SELECT item_domain_id, count(*) AS group_rows, count(DISTINCT sku) AS grou
              avg(sold_quantity) AS group_mean, stddev_pop(sold_quantity) AS group_std FROM g GROUP BY item_domain_id)
 SELECT DISTINCT g.sku, g.item_domain_id, s.group_rows, s.group_skus, s.group_mean, s.group_std
 FROM g JOIN s ON g.item_domain_id = s.item_domain_id"""
+
+GROUP_ZERO_DAYS_SQL = "WITH " + GROUPED_SQL + """,
+gd AS (SELECT item_domain_id, measure, date, count(*) FILTER (WHERE value = 0) AS zeros,
+              count(*) FILTER (WHERE value <> 0) AS non_zeros
+       FROM gl GROUP BY item_domain_id, measure, date)
+SELECT DISTINCT item_domain_id, measure,
+  CAST(day(first_value(date) OVER (PARTITION BY item_domain_id, measure ORDER BY zeros DESC, date)) AS INT)
+    AS most_zeros_day,
+  CAST(day(first_value(date) OVER (PARTITION BY item_domain_id, measure ORDER BY zeros ASC, date)) AS INT)
+    AS least_zeros_day,
+  CAST(day(first_value(date) OVER (PARTITION BY item_domain_id, measure ORDER BY non_zeros DESC, date)) AS INT)
+    AS most_non_zeros_day,
+  CAST(day(first_value(date) OVER (PARTITION BY item_domain_id, measure ORDER BY non_zeros ASC, date)) AS INT)
+    AS least_non_zeros_day
+FROM gd"""
+
+
+def _extreme_sql(stat: str, direction: str, ok: str = "true") -> str:
+    """Day of month of the earliest date holding the extreme of ``stat``,
+    values equal to the tie digits counting as equal."""
+    return (f"CAST(day(first_value(date) OVER (PARTITION BY item_domain_id, measure "
+            f"ORDER BY {ok} DESC, {tie_key_sql(stat)} {direction} NULLS LAST, date)) AS INT)")
+
+
+GROUP_LEVEL_EXTREMES_SQL = "WITH " + GROUPED_SQL + """,
+gd AS (SELECT item_domain_id, measure, date, sum(value) AS s, avg(value) AS m
+       FROM gl GROUP BY item_domain_id, measure, date),
+agg AS (SELECT item_domain_id, measure, max(s) AS max_sum, min(s) AS min_sum, max(m) AS max_mean,
+               min(m) AS min_mean FROM gd GROUP BY item_domain_id, measure),
+days AS (SELECT DISTINCT item_domain_id, measure,
+           """ + _extreme_sql("s", "DESC") + """ AS max_sum_day, """ + _extreme_sql("s", "ASC") + """ AS min_sum_day,
+           """ + _extreme_sql("m", "DESC") + """ AS max_mean_day, """ + _extreme_sql("m", "ASC") + """ AS min_mean_day
+         FROM gd)
+SELECT agg.item_domain_id, agg.measure,
+       max_sum, CASE WHEN max_sum IS NOT NULL THEN max_sum_day END AS max_sum_day,
+       min_sum, CASE WHEN min_sum IS NOT NULL THEN min_sum_day END AS min_sum_day,
+       max_mean, CASE WHEN max_mean IS NOT NULL THEN max_mean_day END AS max_mean_day,
+       min_mean, CASE WHEN min_mean IS NOT NULL THEN min_mean_day END AS min_mean_day
+FROM agg JOIN days ON agg.item_domain_id = days.item_domain_id AND agg.measure = days.measure"""
+
+GROUP_DISPERSION_EXTREMES_SQL = "WITH " + GROUPED_SQL + """,
+gd AS (SELECT item_domain_id, measure, date, count(value) >= 2 AS ok, stddev_samp(value) AS sd,
+              var_samp(value) AS v
+       FROM gl GROUP BY item_domain_id, measure, date),
+agg AS (SELECT item_domain_id, measure,
+               coalesce(max(sd) FILTER (WHERE ok), 0) AS max_std, coalesce(min(sd) FILTER (WHERE ok), 0) AS min_std,
+               coalesce(max(v) FILTER (WHERE ok), 0) AS max_var, coalesce(min(v) FILTER (WHERE ok), 0) AS min_var
+        FROM gd GROUP BY item_domain_id, measure),
+days AS (SELECT DISTINCT item_domain_id, measure,
+           """ + _extreme_sql("sd", "DESC", "ok") + """ AS max_std_day,
+           """ + _extreme_sql("sd", "ASC", "ok") + """ AS min_std_day,
+           """ + _extreme_sql("v", "DESC", "ok") + """ AS max_var_day,
+           """ + _extreme_sql("v", "ASC", "ok") + """ AS min_var_day
+         FROM gd)
+SELECT agg.item_domain_id, agg.measure, max_std, max_std_day, min_std, min_std_day,
+       max_var, max_var_day, min_var, min_var_day
+FROM agg JOIN days ON agg.item_domain_id = days.item_domain_id AND agg.measure = days.measure"""

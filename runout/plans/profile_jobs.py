@@ -152,3 +152,37 @@ SELECT "column", count(v) AS count, min(v) AS min, max(v) AS max, avg(v) AS mean
        var_samp(v) AS var, stddev_samp(v) AS std, count(DISTINCT v) AS distinct,
        count(*) FILTER (WHERE v IS NULL) AS nulls
 FROM long GROUP BY 1"""
+
+
+def _missing_sql(table: str, columns: list[tuple[str, bool]]) -> str:
+    parts = []
+    for c, floating in columns:
+        miss = f"{c} IS NULL OR isnan({c})" if floating else f"{c} IS NULL"
+        parts.append(f"SELECT '{table}' AS \"table\", '{c}' AS \"column\", "
+                     f"count(*) FILTER (WHERE {miss}) AS missing, count(*) AS \"rows\" FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_COUNTS_SQL = _missing_sql("daily_sales", [
+    ("sku", False), ("date", False), ("sold_quantity", False), ("current_price", True), ("currency", False),
+    ("listing_type", False), ("shipping_logistic_type", False), ("shipping_payment", False),
+    ("minutes_active", True)]) + "\nUNION ALL\n" + _missing_sql("listings", [
+        ("sku", False), ("item_domain_id", False), ("item_id", False), ("item_title", False),
+        ("site_id", False), ("product_id", False), ("product_family_id", False)])
+"""DuckDB statement of :func:`null_counts` over the declared columns."""
+
+CATEGORY_PROFILE_SQL = "WITH " + PANEL_SQL + """,
+cells AS (
+  SELECT 'daily_sales' AS tbl, c.column_name, coalesce(c.v, 'None') AS level FROM p,
+  LATERAL (VALUES ('currency', currency), ('listing_type', listing_type),
+                  ('shipping_logistic_type', shipping_logistic_type), ('shipping_payment', shipping_payment))
+    AS c(column_name, v)
+  UNION ALL
+  SELECT 'listings', c.column_name, coalesce(c.v, 'None') FROM listings,
+  LATERAL (VALUES ('item_domain_id', item_domain_id), ('site_id', site_id), ('product_id', product_id),
+                  ('product_family_id', product_family_id)) AS c(column_name, v)),
+cnt AS (SELECT tbl, column_name, level, count(*) AS c FROM cells GROUP BY tbl, column_name, level)
+SELECT tbl AS "table", column_name AS "column", level, c AS "count",
+       CAST(row_number() OVER (PARTITION BY tbl, column_name ORDER BY c DESC, level COLLATE "C") AS INT) AS rank,
+       count(*) OVER (PARTITION BY tbl, column_name) AS cardinality
+FROM cnt"""
