@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.arrays import one_hot
 from ..functions.calendar import week_of_month, weekday
+from ..functions.expr import tie_key_sql
 from ..operators import panel as pn
 from ..operators import series as sr
 from ..operators import splits as sp
@@ -480,3 +481,42 @@ cnt AS (SELECT sku, column_name, v, count(*) AS c FROM cells GROUP BY sku, colum
 s AS (SELECT sku, column_name, count(*) AS n_values, max(c) AS top, sum(c) AS n_rows
       FROM cnt GROUP BY sku, column_name)
 SELECT column_name AS "column", sku, n_values, top / n_rows AS mode_share FROM s WHERE n_values >= 2"""
+
+
+def _bucket_first_sql(order: str) -> str:
+    return (f"CAST(first_value(bucket) OVER (PARTITION BY sku, measure, profile ORDER BY {order}, bucket) AS INT)")
+
+
+PROFILE_EXTREMES_SQL = "WITH " + MEASURE_LONG_SQL + _SERIES_KEYS_SQL + """,
+kd AS (
+  SELECT keys.sku, keys.measure, 'weekday' AS profile, w.b AS bucket, nn.value
+  FROM keys CROSS JOIN (SELECT CAST(range AS INT) AS b FROM range(7)) AS w
+  LEFT JOIN nn ON nn.sku = keys.sku AND nn.measure = keys.measure AND isodow(nn.date) - 1 = w.b
+  UNION ALL
+  SELECT keys.sku, keys.measure, 'month_week', m.b, nn.value
+  FROM keys CROSS JOIN (SELECT CAST(range AS INT) AS b FROM range(4)) AS m
+  LEFT JOIN nn ON nn.sku = keys.sku AND nn.measure = keys.measure
+              AND floor(4 * day(nn.date) / (day(last_day(nn.date)) + 1)) = m.b),
+bs AS (SELECT sku, measure, profile, bucket, count(*) FILTER (WHERE value = 0) AS zeros,
+              count(*) FILTER (WHERE value <> 0) AS non_zeros, coalesce(avg(value), 0) AS mean
+       FROM kd GROUP BY sku, measure, profile, bucket)
+SELECT DISTINCT sku, measure, profile,
+       """ + _bucket_first_sql("zeros DESC") + """ AS most_zeros,
+       """ + _bucket_first_sql("zeros ASC") + """ AS least_zeros,
+       """ + _bucket_first_sql("non_zeros DESC") + """ AS most_non_zeros,
+       """ + _bucket_first_sql("non_zeros ASC") + """ AS least_non_zeros,
+       """ + _bucket_first_sql(tie_key_sql("mean") + " DESC") + """ AS max_mean,
+       """ + _bucket_first_sql(tie_key_sql("mean") + " ASC") + """ AS min_mean
+FROM bs"""
+
+SERIES_ENDPOINTS_SQL = "WITH " + PANEL_SQL + """,
+cells AS (
+  SELECT sku, date, c.column_name, c.v FROM p,
+  LATERAL (VALUES ('sold_quantity', CAST(sold_quantity AS VARCHAR)), ('current_price', CAST(current_price AS VARCHAR)),
+                  ('minutes_active', CAST(minutes_active AS VARCHAR)), ('currency', currency),
+                  ('listing_type', listing_type), ('shipping_logistic_type', shipping_logistic_type),
+                  ('shipping_payment', shipping_payment)) AS c(column_name, v))
+SELECT DISTINCT sku, column_name AS "column",
+       first_value(v) OVER (PARTITION BY sku, column_name ORDER BY date) AS "first",
+       first_value(v) OVER (PARTITION BY sku, column_name ORDER BY date DESC) AS "last"
+FROM cells"""
