@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runout.functions import arrays as ar
-from runout.functions.distributions import tweedie15_cdf
+from runout.functions.distributions import replay_votes_numpy, tweedie15_cdf
 from runout.operators import ensemble as en
 from runout.operators import forecast as fc
 from runout.operators import prepare as pp
@@ -240,3 +240,26 @@ def test_forecast_matrix_round_trip(spark, tmp_path):
     reqs = spark.createDataFrame([(r[0], r[0] * 10) for r in rows], "request_id long, sku long")
     back = {r["request_id"]: (r["sku"], r["probs"]) for r in read_forecast_matrix(spark, path, reqs).collect()}
     assert back == {rid: (rid * 10, p) for rid, p in rows}
+
+
+def _votes_by_loop(x, stock, width=30):
+    votes = [0.0] * width
+    for o in range(len(x)):
+        y = (list(x[o:]) + [0.0] * width)[:width]
+        c, ratios = 0.0, []
+        for v in y:
+            c += v
+            ratios.append(min(c / stock, 1.0))
+        votes[ratios.index(max(ratios))] += min(c / stock, 1.0)
+    return votes
+
+
+@pytest.mark.parametrize("x,stock", [
+    ([], 5), ([0, 0, 0], 3), ([1, 2, 0, 4, 1, 0, 0, 3] * 5, 7), ([5, 0, 0, 1], 100), ([2] * 70, 9), ([0, 9, 0], 1),
+])
+def test_replay_votes_match_loop(spark, x, stock):
+    cum = [float(c) for c in np.cumsum(x)] if x else []
+    assert replay_votes_numpy(cum, float(stock)) == pytest.approx(_votes_by_loop([float(v) for v in x], stock))
+    frame = spark.createDataFrame([(1, cum, stock)], "request_id long, cum array<double>, target_stock long")
+    got = fc.with_votes(frame, F.col("cum"), F.col("target_stock")).first()["votes"]
+    assert got == pytest.approx(_votes_by_loop([float(v) for v in x], stock))
