@@ -520,3 +520,8 @@ SELECT DISTINCT sku, column_name AS "column",
        first_value(v) OVER (PARTITION BY sku, column_name ORDER BY date) AS "first",
        first_value(v) OVER (PARTITION BY sku, column_name ORDER BY date DESC) AS "last"
 FROM cells"""
+
+COLLECT_SERIES_SQL = "WITH " + PANEL_SQL + """
+SELECT sku, list(date ORDER BY date) AS dates, list(sold_quantity ORDER BY date) AS sold_quantity,
+       list(current_price ORDER BY date) AS current_price, list(minutes_active ORDER BY date) AS minutes_active
+FROM p GROUP BY sku"""

@@ -159,3 +159,21 @@ days AS (SELECT DISTINCT item_domain_id, measure,
 SELECT agg.item_domain_id, agg.measure, max_std, max_std_day, min_std, min_std_day,
        max_var, max_var_day, min_var, min_var_day
 FROM agg JOIN days ON agg.item_domain_id = days.item_domain_id AND agg.measure = days.measure"""
+
+GROUP_CALENDAR_PROFILE_SQL = "WITH " + GROUPED_SQL + """,
+keys AS (SELECT DISTINCT item_domain_id, measure FROM gl),
+buckets AS (SELECT 'weekday' AS profile, CAST(range AS INT) AS bucket FROM range(7)
+            UNION ALL SELECT 'month_week', CAST(range AS INT) FROM range(4)),
+kd AS (
+  SELECT keys.item_domain_id, keys.measure, b.profile, b.bucket, gl.value
+  FROM keys CROSS JOIN buckets AS b
+  LEFT JOIN gl ON gl.item_domain_id = keys.item_domain_id AND gl.measure = keys.measure
+              AND gl.value IS NOT NULL
+              AND b.bucket = CASE b.profile WHEN 'weekday' THEN isodow(gl.date) - 1
+                                            ELSE floor(4 * day(gl.date) / (day(last_day(gl.date)) + 1)) END)
+SELECT item_domain_id, measure, profile, bucket,
+       coalesce(sum(value), 0) AS sum, coalesce(avg(value), 0) AS mean, coalesce(median(value), 0) AS median,
+       coalesce(stddev_pop(value), 0) AS std, coalesce(var_pop(value), 0) AS var,
+       coalesce(min(value), 0) AS min, coalesce(max(value), 0) AS max,
+       count(*) FILTER (WHERE value = 0) AS zeros, count(*) FILTER (WHERE value <> 0) AS non_zeros
+FROM kd GROUP BY item_domain_id, measure, profile, bucket"""
