@@ -525,3 +525,7 @@ COLLECT_SERIES_SQL = "WITH " + PANEL_SQL + """
 SELECT sku, list(date ORDER BY date) AS dates, list(sold_quantity ORDER BY date) AS sold_quantity,
        list(current_price ORDER BY date) AS current_price, list(minutes_active ORDER BY date) AS minutes_active
 FROM p GROUP BY sku"""
+
+SERIES_JSON_SQL = "WITH " + PANEL_SQL + """,
+s AS (SELECT sku, list(sold_quantity ORDER BY date) AS x FROM p GROUP BY sku)
+SELECT sku, CAST(to_json(x) AS VARCHAR) AS sold_json, x AS back FROM s"""
