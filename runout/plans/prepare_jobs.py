@@ -16,7 +16,7 @@ from ..operators import splits as sp
 from ..operators.panel import group_key
 from ..session import output_path, write_and_reload
 from ..spec import ATTRIBUTES, DEMAND, GROUP, ITEM_COLUMNS, MEASURES
-from .common import listings, requests, sales_panel
+from .common import PANEL_SQL, listings, requests, sales_panel
 
 
 # ---- stock cover -------------------------------------------------------------------
@@ -295,3 +295,24 @@ def prepare_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     full_feature_table(history, items).write.mode("overwrite").parquet(output_path(spark, "prepared", "train_features"))
     asked = panel.join(req.select("sku").distinct(), "sku", "left_semi")
     return write_and_reload(full_feature_table(asked, items), output_path(spark, "prepared", "predict_features"))
+
+
+FILL_MISSING_SQL = "WITH " + PANEL_SQL + """
+SELECT sku, coalesce(stddev_samp(sold_quantity), 0) AS std FROM p GROUP BY sku"""
+
+COUNTS_TO_RATES_SQL = "WITH " + PANEL_SQL + """,
+cells AS (
+  SELECT sku, c.column_name, c.v FROM p,
+  LATERAL (VALUES ('sold_quantity', CAST(sold_quantity AS DOUBLE)), ('current_price', current_price),
+                  ('minutes_active', minutes_active)) AS c(column_name, v)),
+r AS (SELECT sku, count(*) AS n_rows FROM p GROUP BY sku),
+top AS (SELECT sku, column_name, max(c) AS mode_count
+        FROM (SELECT sku, column_name, v, count(*) AS c FROM cells WHERE v IS NOT NULL GROUP BY ALL)
+        GROUP BY sku, column_name),
+z AS (SELECT sku, column_name, count(*) FILTER (WHERE v = 0) AS zeros, count(*) FILTER (WHERE v <> 0) AS non_zeros
+      FROM cells GROUP BY sku, column_name)
+SELECT z.sku, z.column_name AS "column", coalesce(top.mode_count, 0) / r.n_rows AS mode_rate,
+       CASE WHEN zeros + non_zeros = 0 THEN 0 ELSE zeros / (zeros + non_zeros) END AS zero_rate,
+       CASE WHEN zeros + non_zeros = 0 THEN 0 ELSE non_zeros / (zeros + non_zeros) END AS non_zero_rate
+FROM z JOIN r ON z.sku = r.sku
+LEFT JOIN top ON top.sku = z.sku AND top.column_name = z.column_name"""
