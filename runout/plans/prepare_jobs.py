@@ -316,3 +316,17 @@ SELECT z.sku, z.column_name AS "column", coalesce(top.mode_count, 0) / r.n_rows
        CASE WHEN zeros + non_zeros = 0 THEN 0 ELSE non_zeros / (zeros + non_zeros) END AS non_zero_rate
 FROM z JOIN r ON z.sku = r.sku
 LEFT JOIN top ON top.sku = z.sku AND top.column_name = z.column_name"""
+
+ENCODE_CATEGORIES_SQL = "WITH " + PANEL_SQL + """,
+j AS (SELECT p.listing_type, p.shipping_logistic_type, p.currency, l.site_id, l.item_domain_id
+      FROM p JOIN listings l ON p.sku = l.sku),
+cells AS (
+  SELECT c.column_name, coalesce(c.v, 'None') AS value FROM j,
+  LATERAL (VALUES ('listing_type', listing_type), ('shipping_logistic_type', shipping_logistic_type),
+                  ('currency', currency), ('site_id', site_id), ('item_domain_id', item_domain_id))
+    AS c(column_name, v)),
+cnt AS (SELECT column_name, value, count(*) AS c FROM cells GROUP BY column_name, value)
+SELECT column_name AS "column", value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY c DESC, value COLLATE "C") - 1 AS INT) AS code,
+       c AS "count"
+FROM cnt"""
