@@ -330,3 +330,19 @@ SELECT column_name AS "column", value,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY c DESC, value COLLATE "C") - 1 AS INT) AS code,
        c AS "count"
 FROM cnt"""
+
+SCALE_POSITIONS_SQL = "WITH " + PANEL_SQL + """,
+nn AS (SELECT sku, date, CAST(sold_quantity AS DOUBLE) AS x,
+              row_number() OVER (PARTITION BY sku ORDER BY date) - 1 AS pos
+       FROM p WHERE sold_quantity IS NOT NULL),
+e AS (SELECT sku, count(*) AS n, max(x) AS mx FROM nn GROUP BY sku),
+s AS (SELECT nn.sku, e.n,
+             max(pos) FILTER (WHERE x = e.mx) AS last_max, coalesce(max(pos) FILTER (WHERE x = 0), -1) AS last_zero
+      FROM nn JOIN e ON nn.sku = e.sku GROUP BY nn.sku, e.n),
+d AS (SELECT sku, max(date) AS last_date FROM p GROUP BY sku)
+SELECT d.sku,
+       CASE WHEN s.n > 0 THEN (isodow(d.last_date) - 1) / 7 END AS weekday_scaled,
+       CASE WHEN s.n > 0 THEN floor(4 * day(d.last_date) / (day(last_day(d.last_date)) + 1)) / 4 END AS week_scaled,
+       CASE WHEN s.n > 0 THEN (day(d.last_date) - 1) / 31 END AS day_scaled,
+       s.last_max / s.n AS last_max_rel, s.last_zero / s.n AS last_zero_rel
+FROM d LEFT JOIN s ON d.sku = s.sku"""
