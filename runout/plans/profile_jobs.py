@@ -186,3 +186,20 @@ SELECT tbl AS "table", column_name AS "column", level, c AS "count",
        CAST(row_number() OVER (PARTITION BY tbl, column_name ORDER BY c DESC, level COLLATE "C") AS INT) AS rank,
        count(*) OVER (PARTITION BY tbl, column_name) AS cardinality
 FROM cnt"""
+
+COMPARE_COHORTS_SQL = "WITH " + PANEL_SQL + """,
+s AS (SELECT sku, count(*) AS n_rows, sum(sold_quantity) AS total_sold, avg(sold_quantity) AS mean_sold,
+             avg(current_price) AS mean_price FROM p GROUP BY sku),
+f AS (SELECT s.*, CASE WHEN sku IN (SELECT sku FROM stock_requests) THEN 'requested' ELSE 'other' END AS cohort
+      FROM s),
+l AS (SELECT cohort, c.feature, c.v FROM f,
+      LATERAL (VALUES ('n_rows', CAST(n_rows AS DOUBLE)), ('total_sold', CAST(total_sold AS DOUBLE)),
+                      ('mean_sold', mean_sold), ('mean_price', mean_price)) AS c(feature, v)),
+a AS (SELECT feature, cohort, CAST(count(v) AS DOUBLE) AS n, avg(v) AS mean, stddev_samp(v) AS std,
+             min(v) AS mn, median(v) AS med, max(v) AS mx FROM l GROUP BY feature, cohort),
+u AS (SELECT feature, cohort, t.statistic, t.value FROM a,
+      LATERAL (VALUES ('count', n), ('mean', mean), ('std', std), ('min', mn), ('median', med), ('max', mx))
+        AS t(statistic, value)),
+w AS (SELECT feature, statistic, max(value) FILTER (WHERE cohort = 'requested') AS requested,
+             max(value) FILTER (WHERE cohort = 'other') AS other FROM u GROUP BY feature, statistic)
+SELECT feature, statistic, requested, other, requested IS DISTINCT FROM other AS differs FROM w"""
