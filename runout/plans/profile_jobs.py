@@ -203,3 +203,24 @@ u AS (SELECT feature, cohort, t.statistic, t.value FROM a,
 w AS (SELECT feature, statistic, max(value) FILTER (WHERE cohort = 'requested') AS requested,
              max(value) FILTER (WHERE cohort = 'other') AS other FROM u GROUP BY feature, statistic)
 SELECT feature, statistic, requested, other, requested IS DISTINCT FROM other AS differs FROM w"""
+
+
+def _describe_number_sql(c: str) -> str:
+    v = f"CAST({c} AS DOUBLE)"
+    return (f"SELECT '{c}' AS \"column\", count({v}) AS \"count\", avg({v}) AS mean, stddev_samp({v}) AS std, "
+            f"min({v}) AS min, quantile_cont({v}, 0.25) AS q25, quantile_cont({v}, 0.5) AS q50, "
+            f"quantile_cont({v}, 0.75) AS q75, max({v}) AS max, NULL::BIGINT AS \"unique\", "
+            f"NULL::VARCHAR AS top, NULL::BIGINT AS freq FROM daily_sales")
+
+
+def _describe_text_sql(c: str) -> str:
+    return (f"SELECT '{c}', coalesce(sum(n), 0), NULL, NULL, NULL, NULL, NULL, NULL, NULL, count(*), "
+            f"arg_min(value, (-n, value COLLATE \"C\")), max(n) "
+            f"FROM (SELECT {c} AS value, count(*) AS n FROM daily_sales WHERE {c} IS NOT NULL GROUP BY {c})")
+
+
+DESCRIBE_TABLE_SQL = "\nUNION ALL\n".join(
+    [_describe_number_sql(c) for c in ("sku", "sold_quantity", "current_price", "minutes_active")]
+    + [_describe_text_sql(c) for c in ("date", "currency", "listing_type", "shipping_logistic_type",
+                                       "shipping_payment")])
+"""DuckDB statement of :func:`describe_table` over the declared columns."""
