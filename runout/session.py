@@ -12,6 +12,7 @@ visible to the executors.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,3 +58,14 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of this run and return the stored table.
+
+    Every call gets a folder of its own, so a table returned earlier stays
+    readable when the same job runs again on other data.
+    """
+    path = output_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
