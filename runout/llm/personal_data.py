@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .spans import count_kind, of_kinds, span_text
+
 LOCAL = "[A-Za-z0-9._%+-]"
 PATTERNS = {
     "email": rf"(?:(?<!{LOCAL})|\G){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -169,13 +171,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = find_personal_data(docs).select("doc_id", "entities")
 
-    def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter("entities", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
-    plain = F.filter("entities", lambda s: s["kind"].isin(*ALWAYS))
-    return found.select("doc_id", *[count(k) for k in ALWAYS], F.sha2(joined(plain), 256).alias("base_sha256"),
-                        joined(F.col("entities")).alias("spans"),
+    spans = F.col("entities")
+    return found.select("doc_id", *[count_kind(spans, k).alias(f"n_{k}") for k in ALWAYS],
+                        F.sha2(span_text(of_kinds(spans, ALWAYS)), 256).alias("base_sha256"),
+                        span_text(spans).alias("spans"),
                         F.transform("entities", lambda s: s["score"]).alias("scores"))
