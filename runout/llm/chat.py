@@ -48,7 +48,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     reset = F.array_max(F.transform("log", lambda e, i: F.when(e["kind"].isin(*RESETS), i + 1).otherwise(1)))
     last = F.slice("log", reset, F.size("log"))
     return folded.select("conv_id", F.col("log")[0]["seq"].alias("seq"), "message",
-                         F.coalesce(F.filter("log", lambda e: e["role"].isNotNull()).getItem(0)["role"], F.lit("")).alias("role"),
+                         F.coalesce(F.get(F.filter("log", lambda e: e["role"].isNotNull()), F.lit(0))["role"],
+                                    F.lit("")).alias("role"),
                          F.array_join(F.transform(last, lambda e: e["text"]), "").alias("text"))
 
 
