@@ -10,6 +10,7 @@ decodes without the others.
 from __future__ import annotations
 
 import struct
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import output_path
+from ..session import output_path, store
 from .tokens import encoder, tokenizer_file
 
 END_ID = 1
@@ -153,46 +154,44 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
         if parts:
             yield closed()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInPandas(segments, "task int, segment int, n_ids long, doc_ids array<long>, lengths array<int>, "
                                   "data binary").write.parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of token files: ``doc_id``, ``start`` (ids before it in all files) and its ``ids``."""
+def read_token_files(spark: SparkSession, path: str, keep_ids: bool = True) -> DataFrame:
+    """The documents of token files: ``doc_id, start, n_tokens, ids_crc32`` and, unless left out, the ``ids``.
+
+    ``start`` counts the ids before a document in all files; the checksum is that of its ids as read.
+    """
     files = spark.read.parquet(path)
     sizes = files.select("task", "segment", "n_ids")
     within = F.sum("n_ids").over(Window.partitionBy("task").orderBy("segment")) - F.col("n_ids")
     tasks = sizes.groupBy("task").agg(F.sum("n_ids").alias("n"))
     before = tasks.select("task", (F.sum("n").over(Window.orderBy("task")) - F.col("n")).alias("before"))
-    starts = sizes.withColumn("within", within).join(before, "task").select(
-        "task", "segment", (F.col("before") + F.col("within")).alias("base"))
+    starts = store(sizes.withColumn("within", within).join(before, "task").select(
+        "task", "segment", (F.col("before") + F.col("within")).alias("base")), "segment-starts")
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                ids = decode_segment(row.data).view("<i4")
                 ends = np.cumsum(row.lengths, dtype=np.int64)
-                yield pd.DataFrame({
+                own = np.split(decode_segment(row.data).view("<i4"), ends[:-1])
+                out = pd.DataFrame({
                     "task": row.task, "segment": row.segment, "doc_id": pd.array(row.doc_ids, dtype="Int64"),
-                    "start": ends - row.lengths, "ids": np.split(ids, ends[:-1])})
+                    "start": ends - row.lengths, "n_tokens": row.lengths, "ids_crc32": [zlib.crc32(i) for i in own]})
+                yield out.assign(ids=own) if keep_ids else out
 
     decoded = files.select("task", "segment", "doc_ids", "lengths", "data").mapInPandas(
-        decode, "task int, segment int, doc_id long, start long, ids array<int>")
+        decode, "task int, segment int, doc_id long, start long, n_tokens long, ids_crc32 long"
+                + ", ids array<int>" * keep_ids)
     return decoded.join(starts, ["task", "segment"]).select(
-        "doc_id", (F.col("base") + F.col("start")).alias("start"), "ids")
+        "doc_id", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "ids_crc32", *["ids"] * keep_ids)
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ``documents`` table as token files and summarise what they hold."""
-    import uuid
-
     path = output_path(spark, f"token-files-{uuid.uuid4().hex}")
     write_token_files(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
 
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(i, dtype="<u4").tobytes()) for i in ids], dtype="int64")
-
-    return read_token_files(spark, path).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+    return read_token_files(spark, path, keep_ids=False)

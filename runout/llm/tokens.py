@@ -11,9 +11,11 @@ import numpy as np
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 """Unicode white space, as tokenizers split at it."""
 
-CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-CACHED_CHUNKS = 400_000
-"""Words remembered by a process; those met later are encoded again."""
+CHUNK = re.compile(rf"[{SPACE}]*(?:[^\W\d_]++(?=[!-/:-@\[-`{{-~])|[^{SPACE}]+)|[{SPACE}]+")
+"""White space and what follows it: the letters before a punctuation mark, or all up to the next space."""
+CACHED_CHUNKS = 500_000
+SPARE_CHUNKS = 100_000
+"""Words a process remembers for good, and how many more it gathers before it forgets those."""
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -21,11 +23,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class Chunks(dict):
+    """Ids of chunks, encoded when first asked for."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self[chunk] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file, remembering the ids of frequent words.
 
-    Tokenizers never join characters across the end of a word, so a text's ids are
-    those of its chunks: white space and the word after it.  Strings of special
+    Tokenizers never join letters with the space or punctuation mark after them, so a
+    text's ids are those of its chunks.  Strings of special
     tokens inside a text are ordinary text.  A null text is empty.
     """
 
@@ -35,21 +50,14 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known = Chunks(self.tokenizer)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        chunks = [CHUNK.findall(t or "") for t in texts]
-        known = self.known
-        missing = list({c for own in chunks for c in own if c not in known})
-        for start in range(0, len(missing), 10_000):
-            part = missing[start:start + 10_000]
-            for c, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[c] = np.array(e.ids, dtype="<u4").tobytes()
-        encoded = [b"".join(map(known.__getitem__, own)) for own in chunks]
-        if len(known) > CACHED_CHUNKS:
-            for c in missing:
-                del known[c]
+        encoded = [b"".join(map(self.known.__getitem__, CHUNK.findall(t or ""))) for t in texts]
+        if len(self.known) > CACHED_CHUNKS + SPARE_CHUNKS:
+            for c in list(self.known)[CACHED_CHUNKS:]:
+                del self.known[c]
         return encoded
 
 
