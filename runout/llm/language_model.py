@@ -10,8 +10,8 @@ probabilities of all texts add up to one.
 
 Contexts do not reach beyond a word, so a word costs the same wherever it stands:
 chunks of documents are stored as codes into their own vocabulary, each
-distinct word of the corpus is counted and scored once, and its score returns to the
-chunks that hold it.
+word is counted over all chunks and scored once, and its score returns to the chunks
+that hold it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from math import ceil
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import store
@@ -33,7 +33,8 @@ DEPTH = 5
 SLOT_BITS = 20
 """Each depth keeps its nodes in 2 ** SLOT_BITS places.  Where contexts outnumber them, some share a place."""
 SLOTS = 1 << SLOT_BITS
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 5_000_000
+"""Tokens after which a chunk is closed.  Larger chunks repeat fewer words of each other."""
 WORDS_PER_TASK = 500_000
 WORDS_AT_ONCE = 20_000
 END = b"\n"
@@ -110,8 +111,18 @@ class ContextTree:
         return out
 
 
+def packed(codes: np.ndarray) -> bytes:
+    """Codes, compressed byte plane by byte plane: frequent words have small codes."""
+    return zlib.compress(np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 def chunked(docs: DataFrame) -> DataFrame:
-    """Documents (doc_id, text, learn) as chunks of codes into the chunk's own vocabulary; code 0 ends a text."""
+    """Documents (doc_id, text, learn) as chunks of codes into the chunk's own vocabulary, the most frequent word first."""
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, number = TaskContext.get().partitionId(), 0
         known, ids, learn, codes, total = {END: 0}, [], [], [], 0
@@ -119,9 +130,13 @@ def chunked(docs: DataFrame) -> DataFrame:
         def closed() -> pd.DataFrame:
             taught = [c for c, own in zip(codes, learn) if own]
             counts = np.bincount(np.concatenate(taught), minlength=len(known)) if taught else np.zeros(len(known), np.int64)
+            every, words = np.concatenate(codes), list(known)
+            order = np.argsort(-np.bincount(every), kind="stable")
+            rank = np.empty(len(order), dtype="<u4")
+            rank[order] = np.arange(len(order))
             return pd.DataFrame({
                 "chunk": [(task << 32) + number], "doc_ids": [ids], "learn": [learn], "sizes": [[len(c) for c in codes]],
-                "codes": [zlib.compress(np.concatenate(codes).tobytes(), 1)], "words": [list(known)], "counts": [counts]})
+                "codes": [packed(rank[every])], "words": [[words[i] for i in order]], "counts": [counts[order]]})
 
         for batch in batches:
             for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["learn"]):
@@ -143,7 +158,7 @@ def chunked(docs: DataFrame) -> DataFrame:
 
 
 def learn_tree(vocabulary: DataFrame, words: int) -> ContextTree:
-    """The context tree of a vocabulary (word, n) of about ``words`` rows, each word with a count spelt once.
+    """The context tree of a ``vocabulary`` of so many distinct ``words``.
 
     Workers add up the choices of their words; what reaches the driver is bounded by the tree's places.
     """
@@ -162,7 +177,7 @@ def learn_tree(vocabulary: DataFrame, words: int) -> ContextTree:
         for used in np.array_split(np.flatnonzero(seen), 16):
             yield pd.DataFrame({"place": used, "parent": parent[used], "zeros": seen[used] - ones[used], "ones": ones[used]})
 
-    dealt = vocabulary.where("n > 0").coalesce(max(1, ceil(words / WORDS_PER_TASK)))
+    dealt = vocabulary.coalesce(max(1, ceil(words / WORDS_PER_TASK)))
     nodes = dealt.mapInPandas(count, "place int, parent int, zeros double, ones double").groupBy("place").agg(
         F.max("parent").alias("parent"), F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow()
     return ContextTree(*(nodes[c].to_numpy() for c in ("place", "parent", "zeros", "ones")))
@@ -177,23 +192,28 @@ def score_texts(docs: DataFrame) -> DataFrame:
     from every choice is even.
     """
     chunks = store(chunked(docs.withColumn("learn", F.coalesce("learn", F.lit(False)))), "chunks")
-    entries = chunks.select("chunk", F.explode(F.arrays_zip("words", "counts")).alias("e"))
-    vocabulary = store(entries.groupBy(F.col("e.words").alias("word")).agg(F.sum("e.counts").alias("n")), "vocabulary")
-    words, distinct, total = vocabulary.agg(
-        F.count("*"), F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
-    tree = docs.sparkSession.sparkContext.broadcast(learn_tree(vocabulary, words))
+    same = Window.partitionBy("word")
+    entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "e")).select(
+        "chunk", "code", F.col("e.words").alias("word"), F.col("e.counts").alias("own"))
+    entries = store(entries.select("chunk", "code", "word", F.sum("own").over(same).alias("n"), (
+        F.row_number().over(same.orderBy("chunk")) == 1).alias("first")), "chunk-words")
+    vocabulary = entries.where("first AND n > 0")
+    distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    tree = docs.sparkSession.sparkContext.broadcast(learn_tree(vocabulary.select("word"), distinct))
 
     new = distinct / (distinct + total) if total else 1.0
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spelt = np.log10(new) + tree.value.log10(list(batch["word"]))
+            # The chunks that share a word lie next to each other, so it is scored once.
+            word = batch["word"].to_numpy()
+            start = np.r_[True, word[1:] != word[:-1]]
+            spelt = np.log10(new) + tree.value.log10(list(word[start]))[np.cumsum(start) - 1]
             recalled = np.log10(np.maximum((1 - new) * batch["n"].to_numpy() / max(total, 1), 1e-300))
-            yield batch.assign(score=np.logaddexp(spelt * LN10, recalled * LN10) / LN10)
+            yield pd.DataFrame({"of_chunk": batch["chunk"], "code": batch["code"], "n": batch["n"],
+                                "score": np.logaddexp(spelt * LN10, recalled * LN10) / LN10})
 
-    scored = store(vocabulary.mapInPandas(score, "word binary, n long, score double"), "word-scores")
-    held = chunks.select("chunk", F.posexplode("words").alias("code", "word")).join(scored, "word").select(
-        F.col("chunk").alias("of_chunk"), "code", "n", "score")
+    held = entries.select("chunk", "code", "word", "n").mapInPandas(score, "of_chunk long, code int, n long, score float")
 
     def add_up(chunk: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
         if not len(chunk):
@@ -201,13 +221,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
         row, own = chunk.iloc[0], values.sort_values("code")
         n = own["n"].to_numpy()
         plain = np.log10((n + PRIOR) / (total + PRIOR * (distinct + 1)))
-        codes = np.frombuffer(zlib.decompress(row["codes"]), "<i4")
+        codes = unpacked(row["codes"])
         starts = np.cumsum(row["sizes"]) - row["sizes"]
         add = lambda v: np.add.reduceat(v[codes], starts)
         return pd.DataFrame({
             "doc_id": pd.array(row["doc_ids"], dtype="Int64"), "learn": row["learn"], "n_tokens": row["sizes"],
             "n_known": add((n > 0).astype(np.int64)), "train_tokens": total, "base_score": add(plain),
-            "score": add(own["score"].to_numpy())})
+            "score": add(own["score"].to_numpy(dtype=float))})
 
     return chunks.select("chunk", "doc_ids", "learn", "sizes", "codes").groupBy("chunk").cogroup(
         held.groupBy("of_chunk")).applyInPandas(add_up, "doc_id long, learn boolean, n_tokens long, n_known long, "

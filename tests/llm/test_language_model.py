@@ -60,7 +60,7 @@ def direct_log10(counts, word):
 
 def test_tree_matches_the_recursion(spark):
     counts = {b"the": 9, b"then": 2, b"that": 3, b"\xc3\xa9t\xc3\xa9": 1, lm.END: 4}
-    words = spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "word binary, n long")
+    words = spark.createDataFrame([(bytearray(w),) for w in counts], "word binary")
     tree = lm.learn_tree(words, 5)
     asked = [*counts, b"them", b"x"]
     for word, got in zip(asked, tree.log10(asked)):
