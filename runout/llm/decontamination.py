@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 from math import ceil
 
 import numpy as np
@@ -33,9 +34,13 @@ SHIFTS = np.arange(0, 64, 16, dtype=np.uint64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+PLAIN = bytes(ord(" ") if chr(c) in ".,;:!?\"'()" else c + 32 if 65 <= c <= 90 else c for c in range(256))
+"""Bytes with ASCII letters in lower case and punctuation as space."""
+
+
 def words_of(text: str | None) -> list[bytes]:
-    """ASCII-lower-cased words, without punctuation around them."""
-    return [w.strip(b".,;:!?\"'()") or w for w in (text or "").encode("utf-8", "replace").lower().split()]
+    """ASCII-lower-cased words; punctuation ends a word like a space."""
+    return (text or "").encode("utf-8", "replace").translate(PLAIN).split()
 
 
 def shingle_hashes(words: list[bytes]) -> np.ndarray:
@@ -89,8 +94,7 @@ class BenchmarkIndex:
 
     def keys(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Positions of shingles made of benchmark words only, and a key for each."""
-        find = self.vocabulary.get
-        ids = np.array([find(w, -1) for w in words], dtype=np.int64)
+        ids = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), dtype=np.int64, count=len(words))
         n = len(ids) - SHINGLE_WORDS + 1
         if n < 1:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -163,7 +167,8 @@ def _search(items: Broadcast):
         for batch in texts:
             yield pd.Series([[dict(zip(names, leak)) for leak in index.search(t)] for t in batch], dtype=object)
 
-    return search
+    # Spark repeats a deterministic function wherever its result is filtered and used.
+    return search.asNondeterministic()
 
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, into: str = "leaks") -> DataFrame:
