@@ -67,5 +67,5 @@ def store(df: DataFrame, name: str) -> DataFrame:
     readable when the same job runs again on other data.
     """
     path = output_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
