@@ -88,6 +88,8 @@ class BenchmarkIndex:
             self.counts.append(Counter(hashes.tolist()))
             self.prints.append(window_prints(hashes, len(hashes))[0])
         self.known = np.array(sorted(self.by_shingle), dtype=np.uint64)
+        self.possible = np.zeros(1 << 20, dtype=bool)
+        self.possible[self.known >> np.uint64(44)] = True
         self.prints = np.array(self.prints, dtype=np.uint64)
         self.by_size = {size: np.array(own) for size, own in by_size.items()}
         self.blocks: dict[int, np.ndarray] = {}
@@ -119,6 +121,8 @@ class BenchmarkIndex:
         """Items in a text: (item_id, first word, words, similarity) of each one's best window."""
         words = words_of(text)
         at, key = self.keys(words)
+        likely = self.possible[key >> np.uint64(44)]
+        at, key = at[likely], key[likely]
         if not len(at):
             return []
         shared = np.isin(key, self.known)
