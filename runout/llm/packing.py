@@ -97,10 +97,10 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, kee
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, seen, end = TaskContext.get().partitionId(), Counter(), np.array([END_ID], "<u4").tobytes()
         encode = encoder(tokenizer).encode
+        names = [c.split()[0] for c in PIECES.split(", ")] + ["ids"] * keep_ids
         for batch in batches:
-            out = []
             for start in range(0, len(batch), 500):
-                some = batch.iloc[start:start + 500]
+                some, out = batch.iloc[start:start + 500], []
                 for doc_id, ids in zip(some["doc_id"], encode(list(some["text"]))):
                     ids += end
                     at, n = 0, (len(ids) // 4 - 1) % capacity + 1
@@ -110,8 +110,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, kee
                                    + ((np.frombuffer(own, "<i4"),) if keep_ids else ()))
                         seen[n] += 1
                         at, n = at + n, capacity
-            names = [c.split()[0] for c in PIECES.split(", ")] + ["ids"] * keep_ids
-            yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
+                yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
 
     return docs.select("doc_id", "text").mapInPandas(cut, PIECES + ", ids array<int>" * keep_ids)
 
