@@ -133,18 +133,17 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     length, first, base, offset = (places[c].to_numpy() for c in ("length", "first", "sequence", "offset"))
     key = (length << 48) + first
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rank = (batch["before"] + batch["nth"]).to_numpy()
-            row = np.searchsorted(key, (batch["length"].to_numpy() << 48) + rank, side="right") - 1
-            yield batch.drop(columns=["before", "nth"]).assign(
-                sequence_id=base[row] + rank - first[row], offset=offset[row]).astype({"doc_id": "Int64"})
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
+        row = np.searchsorted(key, (lengths.to_numpy() << 48) + ranks.to_numpy(), side="right") - 1
+        return pd.DataFrame({"sequence_id": base[row] + ranks.to_numpy() - first[row], "offset": offset[row]})
 
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
     ranked = cut.join(by_task.select("task", "length", before.alias("before")), ["task", "length"])
     own = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
-    kinds = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return ranked.select(*own, "before", "nth").mapInPandas(place, kinds + ", sequence_id long, offset long")
+    # Only lengths and ranks go to Python; the ids stay where they are.
+    placed = ranked.select(*own, place("length", F.col("before") + F.col("nth")).alias("place"))
+    return placed.select(*own, "place.sequence_id", "place.offset")
 
 
 def pack_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
