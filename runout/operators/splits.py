@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import store
 from ..spec import DEMAND, HORIZON, MIN_HISTORY, SEED
 
 
@@ -147,30 +148,23 @@ def build_folds(panel: DataFrame, folds: int = 4, seed: int = SEED, horizon: int
     return {"panel": marked, "labels": requests}
 
 
-def global_ordinal(df: DataFrame, key: str, name: str = "ordinal", buckets: int | None = None) -> DataFrame:
+def global_ordinal(df: DataFrame, key: str, name: str = "ordinal", ranges: int | None = None) -> DataFrame:
     """Number the rows 0..N-1 in ascending ``key`` order without a single-task window.
 
-    Approximate quantiles of the key cut it into ranges; rows are numbered
-    inside each range by a window partitioned by range, and each range is
-    offset by the sizes of the ranges before it (a table of one row per
-    range).  Keys are assumed unique.
+    Spark deals the rows into ranges of the key, ``ranges`` of them or as many
+    as the session shuffles into.  The dealt rows are stored, numbered inside
+    each range, and each range starts after the rows of those before it.
+    Keys are assumed unique.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = max(1, spark.sparkContext.defaultParallelism)
-    cuts = sorted(set(df.approxQuantile(key, [i / buckets for i in range(1, buckets)], 0.001))) if buckets > 1 else []
-    bucket = F.lit(0)
-    for c in cuts:
-        bucket = bucket + F.when(F.col(key) > F.lit(c), 1).otherwise(0)
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    sizes = tagged.groupBy("_bucket").count()
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_bucket").orderBy(key)
-    return (tagged.withColumn("_local", F.row_number().over(local) - 1)
-            .join(offsets, "_bucket")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_bucket", "_local", "_offset"))
+    dealt = df.repartitionByRange(key) if ranges is None else df.repartitionByRange(ranges, key)
+    stored = store(dealt.withColumn("_range", F.spark_partition_id()), "ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    nth = F.row_number().over(Window.partitionBy("_range").orderBy(key)) - 1
+    return (stored.withColumn("_nth", nth).join(starts, "_range")
+            .withColumn(name, (F.col("_start") + F.col("_nth")).cast("bigint"))
+            .drop("_range", "_nth", "_start"))
 
 
 def shuffle_examples(df: DataFrame, key_cols, seed: int = SEED) -> DataFrame:

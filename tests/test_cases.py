@@ -263,3 +263,10 @@ def test_replay_votes_match_loop(spark, x, stock):
     frame = spark.createDataFrame([(1, cum, stock)], "request_id long, cum array<double>, target_stock long")
     got = fc.with_votes(frame, F.col("cum"), F.col("target_stock")).first()["votes"]
     assert got == pytest.approx(_votes_by_loop([float(v) for v in x], stock))
+
+
+@pytest.mark.parametrize("ranges", [None, 1, 2000])
+def test_ordinals_have_no_gaps_in_any_number_of_ranges(spark, ranges):
+    rows = spark.range(5000).select((F.col("id") * 7919 % 5003).alias("k"))
+    got = sp.global_ordinal(rows, "k", ranges=ranges).orderBy("k").collect()
+    assert [r["ordinal"] for r in got] == list(range(5000))
