@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import week_of_month, weekday
 from ..functions.expr import ieee_div, ratio_or_zero
-from ..functions.stats import STAT_FIELDS, trend_from_aggregates
-from ..operators import group as gr
 from ..operators import prepare as pp
 from ..operators import series as sr
 from ..operators import splits as sp
+from ..operators import wide
 from ..operators.panel import group_key
 from ..session import output_path, write_and_reload
 from ..spec import ATTRIBUTES, DEMAND, GROUP, ITEM_COLUMNS, MEASURES
@@ -155,72 +154,23 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- wide feature tables -------------------------------------------------------------
 
-def _flatten_series_features(agg: DataFrame) -> DataFrame:
-    """Scalar columns ``<scope>__<stat>`` from the nested per-series aggregates."""
-    cols = [F.col(f).alias(f"all__{f}") for f in STAT_FIELDS]
-    cols += [F.col(c).alias(f"all__{c}_location") for c in ("last_max", "last_min", "last_zero", "last_non_zero")]
-    cols += [F.col(f"energy_ratio_{c}").alias(f"all__energy_ratio_{c}") for c in sr.ENERGY_CHUNKS]
-    cols += [F.col(c).alias(f"trend__{c}") for c in ("slope", "intercept", "r", "p", "stderr")]
-    for kind in ("change", "abs_change"):
-        cols += [F.col(f"{kind}.{f}").alias(f"{kind}__{f}") for f in STAT_FIELDS]
-    for size in sr.TAIL_SIZES:
-        cols += [F.col(f"last_{size}.{f}").alias(f"last_{size}__{f}") for f in STAT_FIELDS]
-    for b in range(7):
-        cols += [F.col("weekday_profile")[b][f].alias(f"weekday__{f}_{b}") for f in STAT_FIELDS]
-    for b in range(4):
-        cols += [F.col("month_week_profile")[b][f].alias(f"month_week__{f}_{b}") for f in STAT_FIELDS]
-    return agg.select("sku", "measure", *cols)
-
-
-def series_feature_table(panel: DataFrame) -> DataFrame:
-    """One wide row per SKU with every per-series family of each measure.
-
-    One groupBy(sku, measure) computes all families; a second groupBy(sku),
-    on the same partitioning, pivots the three measures into columns named
-    ``<measure>__<scope>__<stat>``.
-    """
-    long = sr.measure_long(panel)
-    aggs = (sr.stat_block_aggs() + sr.last_locations_aggs() + sr.tail_energy_aggs() + sr.trend_aggs()
-            + sr.change_aggs() + sr.tail_aggs() + sr.weekday_aggs() + sr.month_week_aggs())
-    agg = long.groupBy("sku", "measure").agg(*aggs)
-    agg = agg.select("*", *trend_from_aggregates())
-    flat = _flatten_series_features(agg)
-    feats = [c for c in flat.columns if c not in ("sku", "measure")]
-    return flat.groupBy("sku").agg(*[
-        F.first(F.when(F.col("measure") == m, F.col(c)), ignorenulls=True).alias(f"{m}__{c}")
-        for m in MEASURES for c in feats])
-
-
-def group_feature_table(panel_grouped: DataFrame) -> DataFrame:
-    """One wide row per category: size and stat block of each measure."""
-    long = gr.group_long(panel_grouped)
-    stats = gr.group_stats(long)
-    size = gr.group_size(panel_grouped)
-    wide = stats.groupBy(GROUP).agg(*[
-        F.first(F.when(F.col("measure") == m, F.col(f)), ignorenulls=True).alias(f"group__{m}__{f}")
-        for m in MEASURES for f in STAT_FIELDS])
-    return size.select(GROUP, F.col("n_rows").alias("group__rows_count"), F.col("n_skus").alias("group__skus_count")) \
-        .join(wide, GROUP)
+ITEM_ROLES = {"item_title": "text"}
+SPAN_ROLES = {"n_rows": "total", "first_date": "date", "last_date": "date", "days_between": "total"}
+"""Roles of listing attributes and span columns; the others are categories and calendar numbers."""
 
 
 def full_feature_table(panel: DataFrame, items: DataFrame) -> DataFrame:
-    """Per-SKU series families, span, endpoints and modes, listing attributes
-    and the category's features, one wide row per listed SKU."""
-    series = series_feature_table(panel)
-    span = sr.series_span(panel).select(
-        "sku", F.col("n_rows").alias("count"), F.col("first_date").alias("date__first"),
-        F.col("last_date").alias("date__last"), F.col("days_between").alias("date__diff"),
-        F.col("last_day").alias("date__last_day"), F.col("last_month").alias("date__last_month"),
-        F.col("last_weekday").alias("date__last_weekday"), F.col("last_week_of_month").alias("date__last_week"))
-    modes = sr.series_mode(panel)
-    mode_wide = modes.groupBy("sku").agg(*[
-        e for c in MEASURES + ATTRIBUTES for e in (
-            F.first(F.when(F.col("column") == c, F.col("mode")), ignorenulls=True).alias(f"{c}__mode"),
-            F.first(F.when(F.col("column") == c, F.col("mode_count")), ignorenulls=True).alias(f"{c}__mode_count"))])
-    items_g = items.select("sku", group_key().alias(GROUP), *[c for c in ITEM_COLUMNS if c != GROUP])
-    grouped = panel.join(items_g.select("sku", GROUP), "sku")
-    groups = group_feature_table(grouped)
-    return (items_g.join(span, "sku").join(series, "sku").join(mode_wide, "sku")
+    """Listing attributes, span, endpoints, modes, packed series and every series
+    family of a SKU, and all features of its category: one row per listed SKU."""
+    items_g = items.select("sku", pp.feature(group_key(), GROUP, "category"), *[
+        pp.feature(F.col(c), c, ITEM_ROLES.get(c, "category")) for c in ITEM_COLUMNS if c != GROUP])
+    span = sr.series_span(panel)
+    span = span.select("sku", *[pp.feature(F.col(c), c, SPAN_ROLES.get(c, "calendar"))
+                                for c in span.columns if c != "sku"])
+    groups = wide.group_features(panel.join(items_g.select("sku", GROUP), "sku"))
+    return (items_g.join(span, "sku").join(wide.endpoint_features(panel), "sku")
+            .join(wide.mode_features(sr.series_mode(panel), "sku", "n_rows"), "sku")
+            .join(wide.packed_series(panel), "sku").join(wide.series_features(panel), "sku")
             .join(groups, GROUP, "left"))
 
 
@@ -240,40 +190,18 @@ def basic_features(spark: SparkSession, data_dir: str) -> DataFrame:
             F.first(F.when(F.col("column") == c, F.col("first")), ignorenulls=True).alias(f"{c}__first"),
             F.first(F.when(F.col("column") == c, F.col("last")), ignorenulls=True).alias(f"{c}__last"))])
     modes = sr.series_mode(panel).groupBy("sku").agg(*[
-        F.first(F.when(F.col("column") == c, F.col("mode")), ignorenulls=True).alias(f"{c}__mode")
-        for c in MEASURES + ATTRIBUTES])
+        F.first(F.when(F.col("column") == c, F.col(f)), ignorenulls=True).alias(f"{c}__{f}")
+        for c in MEASURES + ATTRIBUTES for f in ("mode", "mode_share")])
     stats = sr.basic_stats(sr.measure_long(panel)).groupBy("sku").agg(*[
         F.first(F.when(F.col("measure") == m, F.col(s)), ignorenulls=True).alias(f"{m}__{s}")
         for m in MEASURES for s in ("sum", "mean", "std", "min", "max")])
-    series = sr.series_json(sr.collect_series(panel, list(MEASURES)).drop("dates"), list(MEASURES))
-    series = series.select("sku", *[F.col(m).alias(f"{m}__series") for m in MEASURES])
     return (items.join(span, "sku").join(ends, "sku").join(modes, "sku").join(stats, "sku")
-            .join(series, "sku"))
-
-
-def normalized_feature_table(features: DataFrame) -> DataFrame:
-    """Make histories of different lengths comparable: flags become 0/1,
-    last locations become shares of the series length, and totals (sums and
-    energies outside the tail windows), ids and date parts are dropped."""
-    drop_ids = {"item_domain_id", "item_id", "product_id", "product_family_id", "count", "date__diff",
-                "date__first", "date__last", "date__last_month", "item_title"}
-    keep = []
-    for f in features.schema.fields:
-        name = f.name
-        last = name.split("__")[-1]
-        if name in drop_ids or (last in ("sum", "abs_energy") and "__last_" not in name):
-            continue
-        col = F.col(f"`{name}`")
-        if f.dataType.typeName() == "boolean":
-            col = col.cast("int")
-        elif name.endswith("_location"):
-            col = ratio_or_zero(col, F.col("count"))
-        keep.append(col.alias(name))
-    return features.select(*keep)
+            .join(wide.packed_series(panel), "sku"))
 
 
 def normalize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalized_feature_table(full_features(spark, data_dir))
+    """The wide table with counts as shares and without what grows with the history."""
+    return pp.normalize_features(full_features(spark, data_dir))
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
