@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from .tokens import encoder, tokenizer_file
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
+ARROW_TYPES = [pa.int64() if c.endswith("long") else pa.int32() for c in PIECES.split(", ")]
+TEXTS_AT_ONCE = 100
 
 
 def fill_one(left: np.ndarray, capacity: int) -> Counter:
@@ -94,25 +97,28 @@ def plan(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> pd.DataFram
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Documents as pieces of at most ``capacity`` ids, numbered by task and length."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen, end = TaskContext.get().partitionId(), Counter(), np.array([END_ID], "<u4").tobytes()
         encode = encoder(tokenizer).encode
-        names = [c.split()[0] for c in PIECES.split(", ")] + ["ids"] * keep_ids
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                some, out = batch.iloc[start:start + 500], []
-                for doc_id, ids in zip(some["doc_id"], encode(list(some["text"]))):
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some, rows, texts = batch.slice(start, TEXTS_AT_ONCE), [], []
+                for doc_id, ids in zip(some["doc_id"].to_pylist(), encode(some["text"].to_pylist())):
                     ids += end
+                    texts.append(ids)
                     at, n = 0, (len(ids) // 4 - 1) % capacity + 1
                     for piece in range((len(ids) // 4 + capacity - 1) // capacity):
-                        own = ids[4 * at:4 * (at + n)]
-                        out.append((doc_id, piece, at, n, zlib.crc32(own), task, seen[n])
-                                   + ((np.frombuffer(own, "<i4"),) if keep_ids else ()))
+                        rows.append((doc_id, piece, at, n, zlib.crc32(ids[4 * at:4 * (at + n)]), task, seen[n]))
                         seen[n] += 1
                         at, n = at + n, capacity
-                yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
-
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES + ", ids array<int>" * keep_ids)
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), ARROW_TYPES)]
+                if keep_ids:
+                    ends = np.cumsum([0, *(r[3] for r in rows)], dtype=np.int32)
+                    columns.append(pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(texts), "<i4")))
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    names = [c.split()[0] for c in PIECES.split(", ")] + ["ids"] * keep_ids
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES + ", ids array<int>" * keep_ids)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS,
