@@ -12,7 +12,8 @@ from runout.llm.tokens import TextEncoder
 
 ODD = [None, "", " ", "Hello  world \n\n  again\t \t x", "it's é 　 <|endoftext|> a\x1c!\x1cb  ", "a" * 5000,
        "one two three " * 1500, "tail  ", "\n lead", "é😀\xa0\xa0z", "same", "same",
-       "e\u0301a\u0301. don't, DOG'S! x²-y² a_b c.d,e 1st, (foo)bar's ½! 're'll n\u0303~ <s>"]
+       "e\u0301a\u0301. don't, DOG'S! x²-y² a_b c.d,e 1st, (foo)bar's ½! 're'll n\u0303~ <s>",
+       "\u0130\u0130 I\u0307 A\u0301b ΣΑΣ. Σ \u212a ẞ  WORD Word", " foo.\x1cbar foo.", "日本語 テスト。 OK"]
 
 
 def direct(name, text, end):
