@@ -1,9 +1,10 @@
 """Text quality: fixed rules, and documents unlike the bulk of their language and source.
 
 Four statistics of a text form a vector.  Each language and source gets the centre
-and spread of its most concentrated three quarters (the minimum covariance
-determinant), which junk cannot shift, and a document too far from them by
-Mahalanobis distance is rejected.  Everything runs as Spark column expressions.
+and spread of its most concentrated three quarters (after the minimum covariance
+determinant), which junk cannot shift.  Short texts vary by chance alone, so the
+sampling error of a text's own statistics is added to that spread, and a document too far
+off by Mahalanobis distance is rejected.  Everything runs as Spark column expressions.
 """
 
 from __future__ import annotations
@@ -21,14 +22,18 @@ MIN_WORDS = 50
 MAX_REPEATED = 50
 """Percent of words in repeated three-word windows that a text may have."""
 
-FLOORS = {"x_length": 0.08, "x_symbols": 0.15, "x_lines": 0.15, "x_repeats": 0.15}
-"""Least spread of each transformed statistic: mean word length, and shares of symbols, repeated lines and words."""
+STATISTICS = ("x_length", "x_symbols", "x_lines", "x_repeats")
+"""Log of the mean word length, and square roots of the shares of symbols, repeated lines and repeated words."""
+REPEAT_WORDS = 6
+"""Words that one repetition adds: two windows of three."""
+RIDGE = 0.05
+"""Spread that texts have in any case: where most have no symbol at all, the core shows none."""
 
 CORE = 0.75
 CORE_FACTOR = 1.49
 """Share of a group that is its core, and how much smaller the core's covariance is than that of normal data."""
 STEPS = 5
-"""Concentration steps; each takes the documents nearest to the last estimate, and none raises the determinant."""
+"""Concentration steps; each takes the documents nearest to the last estimate."""
 MIN_GROUP = 100
 """Documents a language and source needs for an estimate of its own; smaller ones share their language's."""
 MAX_DISTANCE = 36.0
@@ -72,58 +77,63 @@ def base_failed() -> Column:
 
 
 def _vectors(stats: DataFrame) -> DataFrame:
-    """Transformed statistics of texts that pass the fixed rules, and the group whose estimate they use."""
+    """Transformed statistics of texts that pass the fixed rules, their variances by chance, and the group they belong to.
+
+    The variances ``e0`` to ``e3`` are those of counts of independent events.
+    """
     words = F.col("n_words")
+    chance = (1 / F.col("word_chars"), 1 / (4 * words), 1 / (4 * F.col("n_lines")), REPEAT_WORDS / (4 * words))
     passed = stats.where(~base_failed()).select(
         F.coalesce("lang", F.lit("")).alias("g_lang"), F.coalesce("source", F.lit("")).alias("g_source"),
         F.log(F.col("word_chars") / words).alias("x_length"), F.sqrt(F.col("n_symbols") / words).alias("x_symbols"),
         F.sqrt(F.col("n_dup_lines") / F.col("n_lines")).alias("x_lines"),
-        F.sqrt(F.col("n_repeat_words") / words).alias("x_repeats"), "row_id")
+        F.sqrt(F.col("n_repeat_words") / words).alias("x_repeats"),
+        *[(v + RIDGE**2).alias(f"e{i}") for i, v in enumerate(chance)], "row_id")
     sizes = passed.groupBy("g_lang", "g_source").agg(F.count("*").alias("n"))
     own = F.when(F.col("n") >= MIN_GROUP, F.struct("g_lang", "g_source")).otherwise(
         F.struct("g_lang", F.lit(None).cast("string").alias("g_source")))
     named = passed.join(sizes, ["g_lang", "g_source"]).withColumn("g", F.to_json(own))
-    return named.select("g", *FLOORS, "row_id")
+    return named.select("g", *STATISTICS, *[f"e{i}" for i in range(len(STATISTICS))], "row_id")
 
 
 def _estimates(core: DataFrame) -> DataFrame:
-    """Per group: its centre, and the factor L of its covariance L L' (Cholesky)."""
-    names = list(FLOORS)
-    found = core.groupBy("g").agg(
+    """Per group: its centre ``m`` and covariance ``c``."""
+    names = STATISTICS
+    return core.groupBy("g").agg(
         *[F.avg(x).alias(f"m{i}") for i, x in enumerate(names)],
-        *[F.covar_pop(names[i], names[j]).alias(f"c{j}{i}") for i, j in combinations_with_replacement(range(len(names)), 2)])
-    for j in range(len(names)):
-        for i in range(j, len(names)):
-            rest = F.col(f"c{i}{j}") * CORE_FACTOR + (FLOORS[names[i]] ** 2 if i == j else 0.0)
-            for k in range(j):
-                rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
-            found = found.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
-    return found.select("g", *[c for c in found.columns if c[0] in "ml"])
+        *[(F.covar_pop(names[i], names[j]) * CORE_FACTOR).alias(f"c{j}{i}")
+          for i, j in combinations_with_replacement(range(len(names)), 2)])
 
 
 def _distances(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
-    """``vectors`` with ``distance``, the squared Mahalanobis distance from their group's estimate."""
+    """``vectors`` with ``distance``, the squared Mahalanobis distance from their group's estimate.
+
+    The covariance of a row is its group's with the row's own variances by chance added.  It is
+    eliminated statistic by statistic; one array holds what is left, so that plans stay small.
+    """
+    n = len(STATISTICS)
+    left = {(i, j): F.col(f"c{i}{j}") + (F.col(f"e{i}") if i == j else 0.0) for i in range(n) for j in range(i + 1)}
+    left |= {(n, i): F.col(x) - F.col(f"m{i}") for i, x in enumerate(STATISTICS)} | {(n, n): F.lit(0.0)}
     joined = vectors.join(estimates, "g")
-    for i, x in enumerate(FLOORS):
-        rest = F.col(x) - F.col(f"m{i}")
-        for k in range(i):
-            rest = rest - F.col(f"l{i}{k}") * F.col(f"z{k}")
-        joined = joined.withColumn(f"z{i}", rest / F.col(f"l{i}{i}"))
-    total = sum((F.col(f"z{i}") * F.col(f"z{i}") for i in range(len(FLOORS))), F.lit(0.0))
-    return joined.select(*vectors.columns, total.alias("distance"))
+    for k in range(n):
+        joined = joined.withColumn("left", F.array(*left.values()))
+        now = {place: F.col("left")[at] for at, place in enumerate(left)}
+        left = {(i, j): v - now[i, k] * now[j, k] / now[k, k] for (i, j), v in now.items() if j > k}
+    return joined.select(*vectors.columns, (-left[n, n]).alias("distance"))
 
 
 def outlier_distances(vectors: DataFrame) -> DataFrame:
-    """Squared distances of ``vectors`` (g, the statistics of FLOORS, row_id) from the core of their group.
+    """Squared distances of ``vectors`` (g, the STATISTICS, their variances by chance, row_id) from the core of their group.
 
     Starts from the medians and concentrates on the nearest three quarters of
     each group, step by step.  Groups are only ever aggregated, never gathered.
     """
-    medians = vectors.groupBy("g").agg(*[F.percentile_approx(x, 0.5, 10000).alias(f"m{i}") for i, x in enumerate(FLOORS)])
-    plain = {f"l{i}{j}": F.lit(floor if i == j else 0.0) for i, floor in enumerate(FLOORS.values()) for j in range(i + 1)}
-    estimates = store(medians.withColumns(plain), "quality-estimates")
+    medians = vectors.groupBy("g").agg(*[F.percentile_approx(x, 0.5, 10000).alias(f"m{i}") for i, x in enumerate(STATISTICS)])
+    none = {f"c{i}{j}": F.lit(0.0) for i in range(len(STATISTICS)) for j in range(i + 1)}
+    estimates = store(medians.withColumns(none), "quality-estimates")
     for _ in range(STEPS):
-        measured = _distances(vectors, estimates)
+        # Stored, as a filter on the distance would be pushed below it and repeat its whole formula.
+        measured = store(_distances(vectors, estimates).select("g", *STATISTICS, "distance"), "quality-distances")
         edge = store(measured.groupBy("g").agg(F.percentile_approx("distance", CORE, 10000).alias("edge")), "quality-edges")
         estimates = store(_estimates(measured.join(edge, "g").where("distance <= edge")), "quality-estimates")
     return _distances(vectors, estimates)

@@ -42,3 +42,14 @@ def test_outliers_of_a_group_are_rejected_and_the_rest_kept(spark):
     kept = Counter((r["doc_id"] or 0) // 1000 if r["doc_id"] != 2001 else "null" for r in got if r["kept"])
     assert kept == {0: 302, 2: 1}
     assert judge(docs.limit(0)).count() == 0
+
+
+def test_texts_with_a_symbol_every_other_word_are_rejected(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(3, 9)))
+    clean = [" ".join(word() for _ in range(rng.randrange(60, 300))) for _ in range(300)]
+    few = [t + " #1" for t in clean[:20]]
+    junk = [" ".join(word() + "#" * (i % 5 < 2) for i in range(n)) for n in range(80, 140)]
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(clean + few + junk)],
+                                 "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in judge(docs).where("kept").collect()} == set(range(320))
