@@ -52,6 +52,13 @@ def test_checksums_and_context_decide_further_kinds(rows):
     assert kinds == [["iban"], [], ["national_id"], []]
 
 
+def test_account_numbers_end_before_capitals_and_digits(rows):
+    texts = ["IBAN DE89370400440532013000 Thanks", "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "DE89370400440532013000 2024",
+             "NO9386011117947 A", "MT84MALT011000012345MTLCAST001S 7", "DE893704004405320130002024"]
+    got = redact(rows(texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == ["IBAN [IBAN] Thanks", "IBAN [IBAN] BIC COBADEFFXXX", "[IBAN] 2024", "[IBAN] A", "[IBAN] 7", texts[5]]
+
+
 def test_redaction_keeps_columns_and_order(spark):
     docs = spark.createDataFrame([(1, "é me@a.com, 10.0.0.1!", 5, "x"), (2, None, 6, None), (3, "clean", 7, "y")],
                                  "doc_id long, text string, entities int, _spans string")
