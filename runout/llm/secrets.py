@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .common_words import COMMON_WORDS
 from .spans import count_kind, of_kinds, span_text
 
 NAMES = ("password", "passwd", "secret", "token", "api")
@@ -31,15 +32,20 @@ CREDENTIAL = re.compile(
 MIN_GUESSES = 10.0
 """Powers of ten of guesses from which a value counts as a secret."""
 
-WORDS = {w: i for i, w in enumerate((
+LIKELY = (
     "password", "admin", "welcome", "login", "letmein", "secret", "master", "dragon", "monkey", "shadow", "sunshine",
     "princess", "football", "baseball", "summer", "winter", "spring", "autumn", "love", "iloveyou", "hello", "freedom",
     "whatever", "trustno", "superman", "batman", "michael", "jordan", "test", "demo", "guest", "user", "root", "changeme",
     "default", "example", "none", "null", "true", "false", "your", "here", "my", "the", "pass", "key", "token", "access",
-    "server", "database", "passwort", "geheim", "hallo", "sommer", "bonjour", "soleil", "hola", "amor"), start=1)}
+    "server", "database", "passwort", "geheim", "hallo", "sommer", "bonjour", "soleil", "hola", "amor")
 """Words people put into passwords and placeholders, the likeliest first."""
 
+WORDS = {w: i for i, w in enumerate(dict.fromkeys(LIKELY + COMMON_WORDS), start=1)}
+
 WORD_LENGTHS = sorted({len(w) for w in WORDS})
+DIGIT, LETTER, SYMBOL = log10(10), log10(26), log10(33)
+"""Cost of a character that belongs to nothing guessable: the size of its alphabet."""
+
 WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "01234567890", "qazwsxedcrfvtgbyhnujmikolp")
 """Rows and columns of a keyboard, the alphabet and the digits; walks go either way."""
 
@@ -56,7 +62,7 @@ def guess_cost(value: str) -> float:
     """
     n, low = len(value), value.lower()
     low = low if len(low) == n else value
-    single = [1.0 if c.isdigit() else 0.7 if c.islower() else 1.4 if c.isalpha() else 1.5 for c in value]
+    single = [DIGIT if c.isdigit() else LETTER if c.isalpha() else SYMBOL for c in value]
     walk, repeat = [1] * (n + 1), [[0] * (n + 1) for _ in range(LONGEST_UNIT + 1)]
     for i in range(n - 2, -1, -1):
         if low[i:i + 2] in STEPS:

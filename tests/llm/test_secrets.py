@@ -40,6 +40,15 @@ def test_strong_values_in_credential_context_are_added():
     assert kinds("password: xK9qL2vB7aQ") == ["assign"]
 
 
+def test_short_random_values_count_and_ordinary_words_do_not():
+    kinds = lambda t: [s[2] for s in secret_spans(t)]
+    for value in ("xK9#mP2q", "qhzvkwpxgjtbnd", "vR4!tz8W", "wqzkfhvx"):
+        assert kinds(f"pwd: {value}") == ["guess"], value
+    assert kinds("password: xK9#mP2q") == ["guess"]
+    for value in ("something", "Understand", "documentation", "configuration.", "erforderlich", "impossible", "desconocido"):
+        assert kinds(f"pwd: {value}") == [], value
+
+
 def test_columns_pass_through(spark):
     docs = spark.createDataFrame([(1, "pwd=xK9#qL2$vB7!", "old"), (None, None, None)], "doc_id long, text string, secrets string")
     got = find_secrets(docs).orderBy("doc_id").collect()
