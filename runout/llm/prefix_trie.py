@@ -27,6 +27,7 @@ from ..session import store
 NODE_BYTES = 16
 ROOT = bytes(NODE_BYTES)
 NO_CONVERSATION = np.iinfo(np.int64).max
+MIXER = 0xD6E8FEB86659FD93
 SPARE_PLACES = 2
 """Places per key on each level of the perfect hash."""
 
@@ -54,7 +55,10 @@ class SlotTable:
 
     @staticmethod
     def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-        return ((keys[:, 0] + np.uint64(level) * (keys[:, 1] | np.uint64(1))) % np.uint64(size)).astype(np.int64)
+        mixed = keys[:, 0] + np.uint64(level) * (keys[:, 1] | np.uint64(1))
+        # Keys that agree in their low bits must part too, or some levels would never end.
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(MIXER)
+        return ((mixed ^ (mixed >> np.uint64(29))) % np.uint64(size)).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Slots of ``keys``, -1 for a key that is not in the table."""

@@ -61,3 +61,9 @@ def test_slots_are_minimal_and_know_their_keys():
     table = SlotTable(keys[:4000])
     assert sorted(table.find(keys[:4000])) == list(range(4000))
     assert (table.find(keys[4000:]) == -1).all()
+
+
+def test_keys_that_agree_in_their_low_bits_get_slots():
+    high = np.arange(1, 5, dtype=np.uint64) << np.uint64(40)
+    keys = np.array([(a, b) for a in high for b in high], dtype=np.uint64)
+    assert sorted(SlotTable(keys).find(keys)) == list(range(16))
