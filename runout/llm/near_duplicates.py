@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import store
+from .rows import keep_rows, store_numbered
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -207,17 +208,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_first(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
+    """``docs`` with one row of each near-duplicate group: the first by (doc_id, place in the table).
 
-    Of rows that repeat an id one stays.  Rows without id are not named by any
-    group and stay.
+    Rows without id come last in their group, and different texts that share an id each count.
+    Decisions are made on row numbers, and the texts are filtered where they lie.
     """
-    groups = near_duplicates(docs, **options)
-    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows_of_id"))
-    first = store(first, "kept-documents")
-    single = docs.join(first.where("rows_of_id = 1").select("doc_id"), "doc_id", "left_semi")
-    repeated = docs.join(first.where("rows_of_id > 1").select("doc_id"), "doc_id", "left_semi")
-    return single.union(repeated.dropDuplicates(["doc_id"])).union(docs.where("doc_id IS NULL"))
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    numbered = store_numbered(docs, row, "numbered-documents")
+    groups = near_duplicates(numbered, id_col=row, **options).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = numbered.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(order)[row].alias(row))
+    return keep_rows(numbered, row, first.select(row)).drop(row)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

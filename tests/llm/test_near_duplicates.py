@@ -62,10 +62,11 @@ def test_large_files_are_compared_in_full():
 
 
 def test_keep_first_keeps_one_row_of_each_group(rows):
-    got = keep_first(rows(["a b c d", "A b c d", "a b c d", "other words entirely here", "x", "x"], [5, 3, 3, 9, None, None]))
-    assert sorted((r["doc_id"] is None, r["doc_id"]) for r in got.collect() if r["doc_id"] is not None) == [
-        (False, 3), (False, 9)]
-    assert got.where("doc_id IS NULL").count() == 2
+    got = keep_first(rows(["a b c d", "A b c d", "a b c d", "other words entirely here", "x", "x", "y", None],
+                          [5, 3, 3, 9, None, None, 3, 1]))
+    assert got.columns == ["doc_id", "text"]
+    assert sorted(((r["doc_id"], (r["text"] or "").lower()) for r in got.collect()), key=str) == sorted(
+        [(3, "a b c d"), (9, "other words entirely here"), (None, "x"), (3, "y"), (1, "")], key=str)
 
 
 def test_empty_table(rows):
