@@ -14,11 +14,12 @@ def seeded_hash(seed: int, *cols) -> Column:
     return F.xxhash64(F.lit(f"{seed}"), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def holdout_split(panel: DataFrame, horizon: int = HORIZON, more_than: int = MIN_HISTORY) -> DataFrame:
+def holdout_split(panel: DataFrame, horizon: int = HORIZON, more_than: int = MIN_HISTORY,
+                  count_nulls: bool = False) -> DataFrame:
     """Label each row of an eligible SKU as history or horizon.
 
     A SKU takes part if it has strictly more than ``more_than`` rows with
-    non-null demand; its ``horizon`` latest rows are the horizon
+    non-null demand, or any demand with ``count_nulls``; its ``horizon`` latest rows are the horizon
     (``horizon_day`` 0..horizon-1 in date order), all earlier rows the
     history.  Both windows share one sort by (sku, date), inside the sku
     partitioning of the panel.
@@ -26,7 +27,7 @@ def holdout_split(panel: DataFrame, horizon: int = HORIZON, more_than: int = MIN
     latest_first = Window.partitionBy("sku").orderBy(F.col("date").desc())
     whole = Window.partitionBy("sku")
     ranked = (panel
-              .withColumn("_n", F.count(DEMAND).over(whole))
+              .withColumn("_n", F.count(F.lit(1) if count_nulls else DEMAND).over(whole))
               .withColumn("_rn", F.row_number().over(latest_first)))
     in_horizon = F.col("_rn") <= horizon
     return (ranked.where(F.col("_n") > more_than)
@@ -125,7 +126,7 @@ def build_folds(panel: DataFrame, folds: int = 4, seed: int = SEED, horizon: int
     """Backtest folds.
 
     Every SKU lands in one fold.  A SKU of fold f is held out when it has
-    more than ``more_than`` demand rows and sells something in its last
+    more than ``more_than`` rows and sells something in its last
     ``horizon`` rows; one stock level is drawn from its horizon's running
     totals.  Because a SKU belongs to exactly one fold, all folds are built
     in one pass: ``panel`` marks each row with ``holdout_fold`` (the fold
@@ -133,7 +134,7 @@ def build_folds(panel: DataFrame, folds: int = 4, seed: int = SEED, horizon: int
     rows with ``holdout_fold != f`` and its horizon rows those with
     ``holdout_fold == f``.
     """
-    split = holdout_split(panel, horizon, more_than)
+    split = holdout_split(panel, horizon, more_than, count_nulls=True)
     cum = cumulative_demand(horizon_demand(split))
     targets = sample_targets(stockout_candidates(cum), per_sku=1, seed=seed)
     labelled = targets.withColumn("fold", fold_of("sku", folds, seed))

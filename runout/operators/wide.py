@@ -61,10 +61,12 @@ def side_by_side(agg: DataFrame, key: str, features: list[Feature], prefix: str
         for m in MEASURES for _, name, role, family, whole in features])
 
 
-def series_features(panel: DataFrame) -> DataFrame:
-    """Every per-series family of each measure, one row per SKU."""
+def series_features(panel: DataFrame, calendar: bool = True) -> DataFrame:
+    """Every per-series family of each measure, one row per SKU; the ``calendar`` profiles may be left out."""
     aggs = (sr.stat_block_aggs() + sr.last_locations_aggs() + sr.tail_energy_aggs() + sr.trend_aggs()
-            + sr.change_aggs() + sr.tail_aggs() + sr.weekday_aggs() + sr.month_week_aggs())
+            + sr.change_aggs() + sr.tail_aggs())
+    if calendar:
+        aggs += sr.weekday_aggs() + sr.month_week_aggs()
     agg = sr.per_series(sr.measure_long(panel), aggs).select("*", *trend_from_aggregates(), *sr.symmetry_columns())
     features = block(None, "all")
     features += [(F.col(f"symmetric_{r}"), f"all__symmetric_{r}", "flag", "", ()) for r in ("03", "05", "07")]
@@ -74,7 +76,7 @@ def series_features(panel: DataFrame) -> DataFrame:
     features += [(F.col(c), f"trend__{c}", "number", "", ()) for c in TREND]
     features += [f for kind in ("change", "abs_change") for f in block(F.col(kind), kind)]
     features += [f for n in sr.TAIL_SIZES for f in block(F.col(f"last_{n}"), f"last_{n}", fixed=True)]
-    return side_by_side(agg, "sku", features + profiles())
+    return side_by_side(agg, "sku", features + (profiles() if calendar else []))
 
 
 def typed(text: Column, column: str) -> tuple[Column, str]:

@@ -20,7 +20,7 @@ from .common import PANEL_SQL, listings, requests, sales_panel
 
 # ---- stock cover -------------------------------------------------------------------
 
-def _scoped_demand(panel: DataFrame, scopes) -> DataFrame:
+def scoped_demand(panel: DataFrame, scopes) -> DataFrame:
     """Per SKU and scope ('all' or 'lastN' rows): demand moments and mean minutes."""
     w = Window.partitionBy("sku").orderBy(F.col("date").desc())
     ranked = panel.withColumn("_back", F.row_number().over(w))
@@ -45,7 +45,7 @@ def cover_features(spark: SparkSession, data_dir: str) -> DataFrame:
     five rows and the SKU's category; non-finite values imputed per scope."""
     panel = sales_panel(spark, data_dir, [DEMAND])
     req = requests(spark, data_dir).join(panel.select("sku").distinct(), "sku", "left_semi")
-    own = _scoped_demand(panel.withColumn("minutes_active", F.lit(None).cast("double")), ["all", "last5"]) \
+    own = scoped_demand(panel.withColumn("minutes_active", F.lit(None).cast("double")), ["all", "last5"]) \
         .select("sku", "scope", "m", "s")
     items = listings(spark, data_dir, ["sku", GROUP]).select("sku", group_key().alias(GROUP))
     sku_group = panel.select("sku").distinct().join(items, "sku", "left").fillna({GROUP: "None"})
@@ -68,7 +68,7 @@ def cover_features_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     whole history and the last 3 and 5 rows (non-finite values kept)."""
     panel = sales_panel(spark, data_dir, [DEMAND, "minutes_active"])
     req = requests(spark, data_dir)
-    stats = _scoped_demand(panel, ["all", "last3", "last5"])
+    stats = scoped_demand(panel, ["all", "last3", "last5"])
     rows = req.join(stats, "sku")
     stock = F.col("target_stock").cast("double")
     d = ieee_div(stock, F.col("m"))
@@ -154,7 +154,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- wide feature tables -------------------------------------------------------------
 
-ITEM_ROLES = {"item_title": "text"}
+ITEM_ROLES = {"item_title": "text", "item_id": "key", "product_id": "key", "product_family_id": "key"}
 SPAN_ROLES = {"n_rows": "total", "first_date": "date", "last_date": "date", "days_between": "total"}
 """Roles of listing attributes and span columns; the others are categories and calendar numbers."""
 
@@ -162,7 +162,7 @@ SPAN_ROLES = {"n_rows": "total", "first_date": "date", "last_date": "date", "day
 def full_feature_table(panel: DataFrame, items: DataFrame) -> DataFrame:
     """Listing attributes, span, endpoints, modes, packed series and every series
     family of a SKU, and all features of its category: one row per listed SKU."""
-    items_g = items.select("sku", pp.feature(group_key(), GROUP, "category"), *[
+    items_g = items.select("sku", pp.feature(group_key(), GROUP, "key"), *[
         pp.feature(F.col(c), c, ITEM_ROLES.get(c, "category")) for c in ITEM_COLUMNS if c != GROUP])
     span = sr.series_span(panel)
     span = span.select("sku", *[pp.feature(F.col(c), c, SPAN_ROLES.get(c, "calendar"))
