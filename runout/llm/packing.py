@@ -30,8 +30,8 @@ END_ID = 0
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 ARROW_TYPES = [pa.int64() if c.endswith("long") else pa.int32() for c in PIECES.split(", ")]
 TEXTS_AT_ONCE = 100
-TASKS_AT_ONCE = 2000
-"""Tasks whose ranks, one per length, are sent to all workers at once: 33 MB for sequences of 2048 tokens."""
+TASKS_AT_ONCE = 500
+"""Tasks whose ranks, one per length, are sent to all workers at once: a million at most for sequences of 2048 tokens."""
 
 
 def fill_one(left: np.ndarray, capacity: int) -> Counter:
@@ -152,17 +152,12 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     def placed(first_task: int) -> DataFrame:
         """The pieces of a fixed number of tasks; what is sent to all workers for them is bounded by that."""
         tasks = F.col("task").between(first_task, first_task + TASKS_AT_ONCE - 1)
-        ranked = cut.where(tasks).join(F.broadcast(earlier.where(tasks)), "task")
+        ranked = cut.where(tasks).join(F.broadcast(earlier.where(tasks)), ["task", "length"])
         # Only lengths and ranks go to Python; the ids stay where they are.
-        rank = F.element_at("before", F.col("length").cast("int")) + F.col("nth")
-        return ranked.select(*own, place("length", rank).alias("place"))
+        return ranked.select(*own, place("length", F.col("before") + F.col("nth")).alias("place"))
 
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
-    ranks = by_task.select("task", "length", before.alias("before"))
-    every = F.transform(F.sequence(F.lit(1), F.lit(capacity)), lambda n: F.coalesce(
-        F.element_at("by_length", n.cast("long")), F.lit(0).cast("long")))
-    earlier = store(ranks.groupBy("task").agg(F.map_from_entries(F.collect_list(F.struct("length", "before"))).alias(
-        "by_length")).select("task", every.alias("before")), "piece-ranks")
+    earlier = store(by_task.select("task", "length", before.alias("before")), "piece-ranks")
     last = earlier.agg(F.max("task")).first()[0] or 0
     parts = reduce(DataFrame.union, map(placed, range(0, last + 1, TASKS_AT_ONCE)))
     return parts.select(*own, "place.sequence_id", "place.offset")
