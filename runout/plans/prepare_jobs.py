@@ -48,9 +48,10 @@ def cover_features(spark: SparkSession, data_dir: str) -> DataFrame:
     own = scoped_demand(panel.withColumn("minutes_active", F.lit(None).cast("double")), ["all", "last5"]) \
         .select("sku", "scope", "m", "s")
     items = listings(spark, data_dir, ["sku", GROUP]).select("sku", group_key().alias(GROUP))
-    sku_group = panel.select("sku").distinct().join(items, "sku", "left").fillna({GROUP: "None"})
-    grp = panel.join(sku_group, "sku").groupBy(GROUP).agg(F.avg(DEMAND).alias("m"), F.stddev_pop(DEMAND).alias("s"))
-    group_rows = sku_group.join(grp, GROUP).select("sku", F.lit("group").alias("scope"), "m", "s")
+    # A SKU that is not listed has no category, so nothing to compare with there.
+    sku_group = panel.select("sku").distinct().join(items, "sku", "left")
+    grp = panel.join(items, "sku").groupBy(GROUP).agg(F.avg(DEMAND).alias("m"), F.stddev_pop(DEMAND).alias("s"))
+    group_rows = sku_group.join(grp, GROUP, "left").select("sku", F.lit("group").alias("scope"), "m", "s")
     stats = own.unionByName(group_rows)
     rows = req.join(stats, "sku")
     d, spread = pp.cover(F.col("target_stock"), F.col("m"), F.col("s"))
