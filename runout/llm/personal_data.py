@@ -3,11 +3,14 @@
 Regular expressions propose spans, checksums and digit counts confirm them, and
 words near a span raise or lower its score.  Everything runs as Spark column
 expressions.  Patterns are possessive and start only where a run of their own
-characters starts, so long runs of letters or digits cost linear time.
+characters starts, so long runs of letters or digits cost linear time, and places
+are found by running sums and in blocks of the text, so many spans do too.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +55,9 @@ CONTEXT = {
 AGAINST = r"version|isbn|order no|serial|example"
 """Words that speak for and against personal data near a span."""
 
+ENTITIES = "array<struct<start:bigint,rank:int,kind:string,end:bigint,score:double>>"
+BLOCK = 4096
+"""Code points in which long texts are cut to look up places."""
 CONTEXT_CHARS = 40
 CONTEXT_STEP = 0.3
 THRESHOLD = 0.5
@@ -99,34 +105,58 @@ def _confirmed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _located(text: Column, kind: str, found: Column) -> Column:
-    """Matches with their code-point positions, from the lengths of the text between them."""
-    between = F.split(text, PATTERNS[kind], -1)
-    empty = F.array().cast("array<struct<start:bigint,end:bigint,found:string>>")
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine) -> Column:
+    """Each number of an array combined with all before it, such as running sums.
+
+    Every step doubles how far back a number has looked, so a long array takes few steps.
+    """
+    steps = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda step: step < F.size(values))
+    return F.aggregate(steps, values, lambda done, step: F.transform(
+        done, lambda x, i: combine(x, F.coalesce(F.get(done, i - step), F.lit(0).cast("bigint")))))
+
+
+def _blocks(text: Column) -> Column:
+    """A text in blocks of BLOCK code points, so that finding a place does not mean reading all before it."""
+    return F.when(F.length(text) <= BLOCK, F.array(text)).otherwise(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.length(x["found"])
-        return F.struct(end.cast("bigint").alias("at"), F.concat(state["spans"], F.array(F.struct(
-            start.cast("bigint").alias("start"), end.cast("bigint").alias("end"), x["found"].alias("found")))).alias("spans"))
 
-    pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(found)).alias("gap"), found.alias("found"))
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(pairs, begin, step, lambda s: s["spans"])).otherwise(empty)
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` up to ``end`` of a text in blocks."""
+    first = F.floor(start / BLOCK).cast("int")
+    own = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+    return F.substring(F.array_join(own, ""), (start - first * BLOCK + 1).cast("int"),
+                       F.greatest(end - start, F.lit(0)).cast("int"))
 
 
-def _scored(text: Column, kind: str, spans: Column) -> Column:
-    """Confirmed spans as (start, rank, kind, end, score), without those below the threshold."""
+def _located(text: Column, kind: str, found: Column) -> Column:
+    """Confirmed matches with their code-point positions, from the lengths of the text between all matches."""
+    gaps = F.slice(F.split(text, PATTERNS[kind], -1), F.lit(1), F.size(found))
+    sizes = F.zip_with(gaps, found, lambda gap, f: (F.length(gap) + F.length(f)).cast("bigint"))
+    ends = _bound(sizes, lambda own: _running(own, lambda a, b: a + b))
+    spans = F.zip_with(found, ends, lambda f, end: F.struct(
+        (end - F.length(f)).alias("start"), end.alias("end"), f.alias("found")))
+    return F.when(F.exists(found, lambda f: _confirmed(kind, f)), F.filter(
+        spans, lambda s: _confirmed(kind, s["found"]))).otherwise(
+        F.array().cast("array<struct<start:bigint,end:bigint,found:string>>"))
+
+
+def _scored(blocks: Column, kind: str, spans: Column) -> Column:
+    """Spans as (start, rank, kind, end, score), without those below the threshold."""
     def score(s: Column) -> Column:
         before = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.lower(F.concat(
-            F.substring(text, (before + 1).cast("int"), (s["start"] - before).cast("int")), F.lit(" "),
-            F.substring(text, (s["end"] + 1).cast("int"), F.lit(CONTEXT_CHARS))))
+        near = F.lower(F.concat(_between(blocks, before, s["start"]), F.lit(" "),
+                                _between(blocks, s["end"], s["end"] + CONTEXT_CHARS)))
         return F.round(F.lit(SCORES[kind]) + F.when(near.rlike(CONTEXT[kind]), CONTEXT_STEP).otherwise(0.0)
                        - F.when(near.rlike(AGAINST), CONTEXT_STEP).otherwise(0.0), 2)
 
     rank = list(PATTERNS).index(kind)
-    scored = F.transform(F.filter(spans, lambda s: _confirmed(kind, s["found"])), lambda s: F.struct(
+    scored = F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["end"].alias("end"),
         score(s).alias("score")))
     return scored if kind in ALWAYS else F.filter(scored, lambda s: s["score"] >= THRESHOLD)
@@ -146,9 +176,12 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", into: str = "ent
         F.when(F.contains(text, F.lit(MUST_CONTAIN.get(kind, ""))), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
         .otherwise(F.array().cast("array<string>")).alias(kind) for kind, pattern in PATTERNS.items()])
     found = found.select("_doc", *[_located(text, kind, F.col(kind)).alias(kind) for kind in PATTERNS])
-    found = found.select("_doc", *[_scored(text, kind, F.col(kind)).alias(kind) for kind in PATTERNS])
+    # Bound to a variable: a plain column could be computed anew for every span.
+    any_found = reduce(Column.__or__, [F.size(kind) > 0 for kind in PATTERNS])
+    scored = F.when(any_found, _bound(_blocks(text), lambda blocks: F.concat(
+        *[_scored(blocks, kind, F.col(kind)) for kind in PATTERNS])))
     return found.select(*[F.col("_doc")[c].alias(c) for c in names],
-                        F.sort_array(F.concat(*[F.col(kind) for kind in PATTERNS])).alias(into))
+                        F.coalesce(F.sort_array(scored), F.array().cast(ENTITIES)).alias(into))
 
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -162,16 +195,18 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
         spans += "_"
     text = F.col(f"`{text_col}`")
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), (s["start"] - state["at"]).cast("int"))
-        mark = F.concat(gap, F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= state["at"], F.concat(state["parts"], F.array(mark)))
-                        .otherwise(state["parts"]).alias("parts"))
+    def marked(blocks: Column, reach: Column) -> Column:
+        def mark(s: Column, i: Column) -> Column:
+            covered = F.coalesce(F.get(reach, i - 1), F.lit(0))
+            return F.when(s["start"] >= covered, F.concat(
+                _between(blocks, covered, s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+
+        rest = _between(blocks, F.element_at(reach, -1), F.length(text).cast("bigint"))
+        return F.concat(F.array_join(F.transform(spans, mark), ""), rest)
 
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate(F.col(spans), begin, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
+    ends = F.transform(spans, lambda s: s["end"])
+    clean = _bound(_blocks(text), lambda blocks: _bound(
+        _bound(ends, lambda own: _running(own, F.greatest)), lambda reach: marked(blocks, reach)))
     return find_personal_data(docs, text_col, spans).select(*[
         F.when(F.size(spans) > 0, clean).otherwise(text).alias(c) if c == text_col else F.col(f"`{c}`")
         for c in docs.columns])

@@ -1,6 +1,7 @@
 """Personal data against plain Python regular expressions.  All addresses and numbers are made up for the tests."""
 
 import re
+from time import perf_counter
 
 from runout.llm.personal_data import ALWAYS, find_personal_data, redact
 
@@ -68,5 +69,22 @@ def test_redaction_keeps_columns_and_order(spark):
         (1, "é [EMAIL], [IP]!", 5, "x"), (2, None, 6, None), (3, "clean", 7, "y")]
 
 
+def test_time_grows_with_the_text(rows):
+    """Ten times the numbers and addresses take about ten times as long, not a hundred times."""
+    def seconds(times):
+        docs = rows(["12, 4111 1111 1111 1111; é@ a@b.cc 10.0.0.1 2021 7.5 1234567 " * times]).cache()
+        docs.count()
+        begin = perf_counter()
+        found, clean = find_personal_data(docs).first()["entities"], redact(docs).first()["text"]
+        taken = perf_counter() - begin
+        assert [len(found), found[-1]["end"]] == [3 * times, 61 * times - 18]
+        assert clean == "12, [CARD]; é@ [EMAIL] [IP] 2021 7.5 1234567 " * times
+        return taken
+
+    seconds(300)
+    short, long = seconds(3000), seconds(30000)
+    assert long < 10 * max(short, 1.0)
+
+
 def test_empty_table(rows):
     assert find_personal_data(rows([])).count() == 0
