@@ -9,6 +9,7 @@ characters.  Values that are costly to guess are secrets, "password: see below"
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from math import log10
 
@@ -28,7 +29,7 @@ PLAIN_KINDS = ("assign", "access", "hex")
 CREDENTIAL_NAMES = ("pass", "pwd", "secret", "token", "key", "credential", "auth")
 CREDENTIAL = re.compile(
     r"""(?ai:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|private)[_-]?key|credentials?|auth)"""
-    r"""["']?[\x20\t]{0,8}(?::=|=>|[:=])[\x20\t]{0,8}["'`]?([^\s"'`,;<>]+)""")
+    r"""["']?[\x20\t]*+(?::=|=>|[:=])[\x20\t]*+["'`]?([^\s"'`,;<>]+)""")
 MIN_GUESSES = 10.0
 """Powers of ten of guesses from which a value counts as a secret."""
 
@@ -50,47 +51,71 @@ WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "01
 """Rows and columns of a keyboard, the alphabet and the digits; walks go either way."""
 
 STEPS = {a + b for walk in WALKS for row in (walk, walk[::-1]) for a, b in zip(row, row[1:])}
-DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|"
-                  r"(?:0[1-9]|[12]\d|3[01])([-/._]?)(?:0[1-9]|1[0-2])\2(?:19|20)?\d\d|(?:19|20)\d\d")
+DAY, MONTH, YEAR = r"(?:0[1-9]|[12]\d|3[01])", r"(?:0[1-9]|1[0-2])", r"(?:19|20)\d\d"
+DATES = [(re.compile(form), cost) for form, cost in (
+    (rf"{YEAR}([-/._]?){MONTH}\1{DAY}", 4.6), (rf"{DAY}([-/._]?){MONTH}\1{YEAR}", 4.6),
+    (rf"{DAY}([-/._]?){MONTH}\1\d\d", 4.6), (YEAR, 2.1))]
+WALK_COST = 1.7
+"""Cost of where a keyboard walk starts and which way it goes."""
 LONGEST_UNIT = 8
 
 
+def cheapest_span(starts: list[tuple[int, float]], end: int, unit: int = 1) -> float:
+    """Least cost of a walk or repeat from one of ``starts`` (place, cost so far) to ``end``.
+
+    Length costs its logarithm, so an earlier start that is no dearer now never will be: later ones are dropped.
+    """
+    least, useful = float("inf"), []
+    for start, cost in starts:
+        total = cost + log10((end - start) / unit)
+        if total < least:
+            least = total
+            useful.append((start, cost))
+    starts[:] = useful
+    return least
+
+
 def guess_cost(value: str) -> float:
     """Powers of ten of guesses for ``value``: the cheapest cut into guessable spans.
 
-    Linear in the length of the value.
+    Walks and repeats count at every length.  Few starts stay useful, so time grows with the length of the value.
     """
     n, low = len(value), value.lower()
     low = low if len(low) == n else value
-    single = [DIGIT if c.isdigit() else LETTER if c.isalpha() else SYMBOL for c in value]
-    walk, repeat = [1] * (n + 1), [[0] * (n + 1) for _ in range(LONGEST_UNIT + 1)]
-    for i in range(n - 2, -1, -1):
-        if low[i:i + 2] in STEPS:
-            walk[i] = walk[i + 1] + 1
-        for unit in range(1, min(LONGEST_UNIT, n - i - 1) + 1):
-            if value[i] == value[i + unit]:
-                repeat[unit][i] = repeat[unit][i + 1] + 1
-    best = [0.0] + [float("inf")] * n
-
-    def reach(end: int, cost: float) -> None:
-        best[end] = min(best[end], cost)
-
-    for i in range(n):
-        here = best[i]
-        reach(i + 1, here + single[i])
+    single = array("d", (DIGIT if c.isdigit() else LETTER if c.isalpha() else SYMBOL for c in value))
+    best = array("d", [float("inf")]) * (n + 1)
+    best[0] = 0.0
+    walk_from, walks = 0, []
+    repeat_from = [0] * (LONGEST_UNIT + 1)
+    repeats = {unit: [[] for _ in range(unit)] for unit in range(1, LONGEST_UNIT + 1)}
+
+    for i in range(n + 1):
+        here = min(best[i], best[i - 1] + single[i - 1]) if i else 0.0
+        if i > 1:
+            if low[i - 2:i] not in STEPS:
+                walk_from, walks = i - 1, []
+            elif i - walk_from >= 3:
+                walks.append((i - 3, best[i - 3] + WALK_COST))
+                here = min(here, cheapest_span(walks, i))
+            for unit in range(1, min(LONGEST_UNIT, i - 1) + 1):
+                if value[i - 1] != value[i - 1 - unit]:
+                    if repeat_from[unit] < i - 1 - unit:
+                        repeats[unit] = [[] for _ in range(unit)]
+                    repeat_from[unit] = i - unit
+                elif (start := i - max(2 * unit, 3)) >= repeat_from[unit]:
+                    own = repeats[unit][i % unit]
+                    own.append((start, best[start] + sum(single[start:start + unit])))
+                    here = min(here, cheapest_span(own, i, unit))
+        best[i] = here
         for length in WORD_LENGTHS:
             rank = WORDS.get(low[i:i + length])
             if rank and i + length <= n:
                 capitals = 0.0 if value[i:i + length].islower() else 0.5
-                reach(i + length, here + log10(rank + 1) + capitals)
-        if value[i].isdigit() and (date := DATE.match(value, i)):
-            reach(date.end(), here + (2.1 if date.end() - i == 4 else 4.6))
-        if walk[i] >= 3:
-            reach(i + walk[i], here + 1.7 + log10(walk[i]))
-        for unit in range(1, LONGEST_UNIT + 1):
-            times = repeat[unit][i] // unit + 1
-            if times * unit >= 3 and times > 1:
-                reach(i + times * unit, here + sum(single[i:i + unit]) + log10(times))
+                best[i + length] = min(best[i + length], here + log10(rank + 1) + capitals)
+        if i < n and value[i].isdigit():
+            for form, cost in DATES:
+                if date := form.match(value, i):
+                    best[date.end()] = min(best[date.end()], here + cost)
     return round(best[n], 6)
 
 
@@ -119,7 +144,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", into: str = "secrets")
     """``docs`` with a column ``into``: the spans found in ``text_col``, by start and kind.
 
     Positions are code points, the end exclusive.  ``cost`` is the guess cost of an assigned value.
-    A null text counts as empty; other columns pass through, and one already named ``into`` is replaced.
+    A null text counts as empty and repeated rows are searched each; other columns pass through, and one already named
+    ``into`` is replaced.
     """
     @F.pandas_udf(SPANS)
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -1,7 +1,10 @@
 """Secret spans against plain patterns.  All credentials are made up for the tests."""
 
+import random
 import re
+from math import log10
 
+from runout.llm import secrets
 from runout.llm.secrets import PLAIN_KINDS, find_secrets, guess_cost, secret_spans
 
 KEY = "AKIA" + "ABCDEFGH12345678"
@@ -33,6 +36,41 @@ def test_guess_cost_takes_the_cheapest_cut():
     assert guess_cost("aZ9$" * 20000) < 12
 
 
+def exhaustive_cost(value):
+    """The cheapest of all cuts, by trying every span at every place."""
+    low, best = value.lower(), [0.0]
+    single = [secrets.DIGIT if c.isdigit() else secrets.LETTER if c.isalpha() else secrets.SYMBOL for c in value]
+    for end in range(1, len(value) + 1):
+        costs = []
+        for start in range(end):
+            span, size = value[start:end], end - start
+            if size == 1:
+                costs.append(best[start] + single[start])
+            if low[start:end] in secrets.WORDS:
+                costs.append(best[start] + log10(secrets.WORDS[low[start:end]] + 1) + 0.5 * (not span.islower()))
+            costs += [best[start] + cost for form, cost in secrets.DATES if form.fullmatch(span)]
+            if size >= 3 and all(low[k:k + 2] in secrets.STEPS for k in range(start, end - 1)):
+                costs.append(best[start] + secrets.WALK_COST + log10(size))
+            costs += [best[start] + sum(single[start:start + unit]) + log10(size // unit)
+                      for unit in range(1, min(secrets.LONGEST_UNIT, size // 2) + 1)
+                      if size >= 3 and size % unit == 0 and span == span[:unit] * (size // unit)]
+        best.append(min(costs))
+    return best[-1]
+
+
+def test_guess_cost_equals_an_exhaustive_cut():
+    rng = random.Random(3)
+    parts = ["abc", "default", "qwerty", "aaa", "ab", "2021", "0413", "12", "Pass", "-", "x", "9", "7", "!", "lkj", "word"]
+    values = ["abcdefault", "aaaa", "abababa", "20210413", "130421"] + [
+        "".join(rng.choice(parts) * rng.choice((1, 1, 2, 5)) for _ in range(rng.randrange(1, 7))) for _ in range(3000)]
+    for value in values:
+        assert abs(guess_cost(value) - exhaustive_cost(value)) < 2e-6, value
+
+
+def test_any_number_of_spaces_may_surround_the_sign():
+    assert [s[2] for s in secret_spans("pwd" + " " * 50 + "=" + " " * 5000 + "xK9#qL2$vB7!")] == ["guess"]
+
+
 def test_strong_values_in_credential_context_are_added():
     kinds = lambda t: [s[2] for s in secret_spans(t)]
     assert kinds("pwd: xK9#qL2$vB7!") == ["guess"]
