@@ -66,20 +66,23 @@ def similarity(a: Counter, b: Counter) -> float:
 class BenchmarkIndex:
     """Items of one pass, found by shingle, by size and by fingerprint block.
 
-    Items of fewer than five words have no shingle and are not searched.
+    Items of fewer than five words have no shingle; they are found where all their words stand in a row.
     """
 
     def __init__(self, items: list[tuple[int | None, str | None]]):
         self.vocabulary: dict[bytes, int] = {}
         self.ids, self.counts, self.prints = [], [], []
         self.by_shingle: dict[int, set[int]] = defaultdict(set)
+        self.short: dict[int, dict[bytes, list]] = defaultdict(lambda: defaultdict(list))
         by_size = defaultdict(list)
         for item_id, text in items:
             words = words_of(text)
-            if len(words) < SHINGLE_WORDS:
-                continue
             for w in words:
                 self.vocabulary.setdefault(w, len(self.vocabulary))
+            if len(words) < SHINGLE_WORDS:
+                if words:
+                    self.short[len(words)][b" ".join(words)].append(item_id)
+                continue
             hashes, number = shingle_hashes(words), len(self.ids)
             for key in self.keys(words)[1].tolist():
                 self.by_shingle[key].add(number)
@@ -120,6 +123,21 @@ class BenchmarkIndex:
     def search(self, text: str | None) -> list[tuple[int | None, int, int, float]]:
         """Items in a text: (item_id, first word, words, similarity) of each one's best window."""
         words = words_of(text)
+        return self.exact(words) + self.similar(words)
+
+    def exact(self, words: list[bytes]) -> list[tuple[int | None, int, int, float]]:
+        """Items shorter than a shingle, at their first place."""
+        found = []
+        for size, items in self.short.items():
+            seen = set()
+            for first, gram in enumerate(map(b" ".join, zip(*(words[i:] for i in range(size))))):
+                if gram in items and gram not in seen:
+                    seen.add(gram)
+                    found += [(item_id, first, size, 1.0) for item_id in items[gram]]
+        return found
+
+    def similar(self, words: list[bytes]) -> list[tuple[int | None, int, int, float]]:
+        """Items of a shingle or more, by their best window."""
         at, key = self.keys(words)
         likely = self.possible[key >> np.uint64(44)]
         at, key = at[likely], key[likely]
@@ -178,7 +196,7 @@ def _search(items: Broadcast):
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, into: str = "leaks") -> DataFrame:
     """``docs`` with a column ``into``: the benchmark items (item_id, text) found in ``text``, with their place.
 
-    Null and empty texts hold none; other columns pass through, and one already named ``into`` is replaced.
+    Null and empty texts hold none, and repeated rows are searched each; other columns pass through, and one already named ``into`` is replaced.
     An empty benchmark finds nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()

@@ -33,7 +33,7 @@ def test_all_similar_windows_are_found():
                 copy[rng.randrange(len(copy))] = "new"
             docs.append(say(rng.randrange(60)) + copy + say(rng.randrange(60)))
     docs += [ITEMS[3][:37], ITEMS[3][:20], ITEMS[4] * 3, say(3000), []]
-    index = BenchmarkIndex([(i, " ".join(t)) for i, t in enumerate(ITEMS)] + [(9, "too short"), (10, None)])
+    index = BenchmarkIndex([(i, " ".join(t)) for i, t in enumerate(ITEMS)] + [(9, "in no document"), (10, None)])
     for doc in docs:
         found = {i: sim for i, _, _, sim in index.search(" ".join(doc).upper().replace("W7 ", "W7, "))}
         expected = {i: s for i, item in enumerate(ITEMS) if (s := best_similarity(doc, item)) >= 0.8}
@@ -41,6 +41,13 @@ def test_all_similar_windows_are_found():
         assert all(abs(found[i] - s) < 1e-9 for i, s in expected.items())
 
 
+def test_short_items_are_found_word_for_word():
+    index = BenchmarkIndex([(1, "What is four?"), (2, "what is FOUR"), (3, "四加四等于几？"), (4, " . "), (5, "one two three four")])
+    assert index.search("so what is, four what is four") == [(1, 1, 3, 1.0), (2, 1, 3, 1.0)]
+    assert index.search("四加四等于几？ one two three five") == [(3, 0, 1, 1.0)]
+    assert index.search("what is") == index.search(None) == []
+
+
 def test_columns_and_odd_rows(spark):
     item = " ".join(ITEMS[1])
     docs = spark.createDataFrame([(1, f"a {item} b", "x"), (2, None, "y"), (None, item, "z"), (3, "", "_")],
