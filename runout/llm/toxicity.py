@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WINDOW, STRIDE = 48, 36
-"""Words in a window, and from one window's start to the next."""
+WINDOW, STRIDE = 48, 16
+"""Words in a window, and from one window's start to the next: any 33 words in a row lie whole in one."""
 TRAINING_TEXTS = 5000
 """Bound of the labelled sample that training reads."""
 WORD_DIM, CHAR_DIM, STATES = 8, 4, 8
