@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from runout.functions.arrays import ranked_probability_score
 from runout.operators import configurations as cf
+from runout.operators import learned as ln
 from runout.operators import splits as sp
 from runout.plans import common, configuration_jobs, forecast_jobs, model_jobs
 from runout.session import store
@@ -23,7 +24,8 @@ def score(spark, folder, forecasts):
     return scored.agg(F.avg(ranked_probability_score("probs", "target_day"))).first()[0]
 
 
-@pytest.mark.parametrize("job, limit", [(configuration_jobs.forecast_requests, 3.7), (model_jobs.forecast_multi_horizon, None)])
+@pytest.mark.parametrize("job, limit", [(configuration_jobs.forecast_requests, 3.7), (model_jobs.forecast_multi_horizon, None),
+                                        (model_jobs.forecast_classifier_nominal, 3.7), (model_jobs.forecast_demand_rate, None)])
 def test_forecasts_are_whole_and_beat_uniform(spark, folder, job, limit):
     got = job(spark, folder)
     asked = common.requests(spark, folder)
@@ -33,6 +35,18 @@ def test_forecasts_are_whole_and_beat_uniform(spark, folder, job, limit):
     assert score(spark, folder, got) < (limit or score(spark, folder, forecast_jobs.forecast_uniform(spark, folder)))
 
 
+def test_a_category_speaks_through_other_skus(spark):
+    known = spark.createDataFrame([(1, "a", 10), (1, "a", 20), (2, "a", 4), (3, None, 7), (4, "b", None)],
+                                  "sku long, domain string, day long")
+    asked = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, "b"), (5, "a"), (6, "new")], "sku long, domain string")
+    told = ln.with_others_mean(asked, known, "domain", "day", "level", weight=1.0)
+    assert told.columns == ["sku", "domain", "level"]
+    got = {r["sku"]: round(r["level"], 6) for r in told.collect()}
+    assert got == {1: round((4 + 11 / 2) / 2, 6), 2: round((30 + 37 / 3) / 3, 6), 3: round(34 / 3, 6),
+                   4: 10.25, 5: round((34 + 10.25) / 4, 6), 6: 10.25}
+    assert ln.with_others_mean(asked, known.limit(0), "domain", "day", "level").where("level = 0").count() == 6
+
+
 @pytest.fixture(scope="module")
 def small(spark, folder):
     panel = store(common.sales_panel(spark, folder).where("sku % 10 = 0"), "panel")
