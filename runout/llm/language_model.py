@@ -1,24 +1,20 @@
 """How likely a text is, by a byte-level language model learnt from the corpus.
 
-The model is a context-tree weighting of bytes.  A byte is eight binary choices;
-each is predicted in the context of the preceding 0 to DEPTH bytes of its word
-by Krichevsky-Trofimov estimates, which are mixed over all depths with the weights that
-their code lengths earn.  The last context is the whole word: words seen in
-training are also recalled as such, by their frequency, while the tree learns how
-distinct words are spelt.  Words end in a space and texts in a line break, so the
-probabilities of all texts add up to one.
-
-Contexts do not reach beyond a word, so a word costs the same wherever it stands:
-chunks of documents are stored as codes into their own vocabulary, each
-word is counted over all chunks and scored once, and its score returns to the chunks
-that hold it.
+The model is a context-tree weighting of the running text (``context_tree``): each byte is predicted after
+the bytes before it, across words, by as many counts as the corpus gives.  Words end in a space and texts in a
+line break, so the probabilities of all texts add up to one.
+
+The tree grows with the corpus and lies in stored tables, one row per branch.  Chunks of documents send the distinct
+byte contexts that they hold, with counts, to the branches; each branch scores its contexts once, and the scores
+return to the chunks, which add them up along their texts.  The words of a chunk are stored as codes into its own
+vocabulary and are counted over all chunks for a plain unigram score.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
-from math import ceil
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -27,105 +23,57 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import store
+from .context_tree import BRANCH, DEPTH, Branches, Counter, Places, byte_contexts, counted, top_predictions
 
-DEPTH = 5
-"""Bytes of context of the deepest nodes."""
-SLOT_BITS = 20
-"""Each depth keeps its nodes in 2 ** SLOT_BITS places.  Where contexts outnumber them, some share a place."""
-SLOTS = 1 << SLOT_BITS
 CHUNK_TOKENS = 5_000_000
-"""Tokens after which a chunk is closed.  Larger chunks repeat fewer words of each other."""
-WORDS_PER_TASK = 500_000
-WORDS_AT_ONCE = 20_000
+"""Tokens after which a chunk is closed.  Larger chunks repeat fewer words and contexts of each other."""
+KEYS_AT_ONCE = 500_000
+"""Contexts from which a tree is built at once.  A larger branch is still built whole."""
 END = b"\n"
 """What ends a text; no word can hold it."""
 PRIOR = 0.1
 """Count added to each token by the plain unigram model."""
-LN10 = np.log(10)
-MIX = np.uint64(0x9E3779B97F4A7C15)
 
+Branch = tuple[int, np.ndarray, np.ndarray]
+"""The nearest bytes that name a branch, its keys in order, and their counts."""
 
-def choices(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Binary choices of words, as (place per depth, bit, word).
 
-    The places of one choice are those of its tree nodes, in arrays (DEPTH + 1, choices).
-    """
-    spelt = [w if w == END else w + b" " for w in words]
-    text = np.frombuffer(b"".join(bytes(DEPTH) + w for w in spelt), np.uint8).astype(np.uint64)
-    sizes = np.array([len(w) for w in spelt])
-    owner = np.repeat(np.arange(len(words)), sizes)
-    at = np.arange(len(owner)) + DEPTH * (owner + 1)
-    byte = text[at]
-    shifts = np.arange(7, -1, -1, dtype=np.uint64)
-    node = (np.uint64(256) + byte[:, None]) >> (shifts + np.uint64(1))
-    bit = (byte[:, None] >> shifts & np.uint64(1)).astype(bool)
-    context, places = np.zeros(len(at), np.uint64), np.empty((DEPTH + 1, len(at), 8), np.int32)
-    for depth in range(DEPTH + 1):
-        if depth:
-            context = (context + text[at - depth] + np.uint64(1)) * MIX
-        mixed = (context[:, None] + node) * MIX
-        places[depth] = (mixed ^ mixed >> np.uint64(29)) * MIX >> np.uint64(64 - SLOT_BITS)
-        places[depth] += depth * SLOTS
-    return places.reshape(DEPTH + 1, -1), bit.ravel(), np.repeat(owner, 8)
-
-
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Natural log of the gamma function for x > 0, to ten digits."""
-    y = x + 6
-    series = (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
-    return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
-
-
-class ContextTree:
-    """Predictions of all nodes: the chance of a one, whether seen, and the weight against deeper contexts."""
-
-    def __init__(self, place: np.ndarray, parent: np.ndarray, zeros: np.ndarray, ones: np.ndarray):
-        size = (DEPTH + 1) * SLOTS
-        self.one, self.weight = np.full(size, 0.5, np.float32), np.ones(size, np.float32)
-        self.seen = np.zeros(size, bool)
-        self.seen[place] = True
-        self.one[place] = (ones + 0.5) / (zeros + ones + 1)
-        alone = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
-        below = np.zeros(SLOTS)
-        for depth in range(DEPTH, -1, -1):
-            own = np.flatnonzero(place // SLOTS == depth)
-            total = alone[own]
-            if depth < DEPTH:
-                deeper = below[place[own] - depth * SLOTS]
-                self.weight[place[own]] = 0.5 - 0.5 * np.tanh(0.5 * (deeper - total))
-                total = np.logaddexp(total, deeper) - np.log(2)
-            if depth:
-                below = np.bincount(parent[own] - (depth - 1) * SLOTS, total, SLOTS)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word with what ends it."""
-        out = np.zeros(len(words))
-        for start in range(0, len(words), WORDS_AT_ONCE):
-            places, bit, owner = choices(words[start:start + WORDS_AT_ONCE])
-            one = self.one[places[DEPTH]]
-            for depth in range(DEPTH - 1, -1, -1):
-                # A context never seen says nothing: its parent speaks for it.
-                weight = np.where(self.seen[places[depth + 1]], self.weight[places[depth]], 1)
-                one = one + weight * (self.one[places[depth]] - one)
-            out[start:start + WORDS_AT_ONCE] = np.bincount(owner, np.log10(np.where(bit, one, 1 - one)))
-        return out
-
-
-def packed(codes: np.ndarray) -> bytes:
-    """Codes, compressed byte plane by byte plane: frequent words have small codes."""
-    return zlib.compress(np.ascontiguousarray(codes.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+def packed(values: np.ndarray, kind: str = "<u8") -> bytes:
+    """Whole numbers, compressed byte plane by byte plane: most have high bytes alike."""
+    width = np.dtype(kind).itemsize
+    return zlib.compress(np.ascontiguousarray(values.astype(kind).view(np.uint8).reshape(-1, width).T).tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: str = "<u8") -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def count_contexts(counter: Counter, texts: list[bytes], learn: list[bool]) -> None:
+    """Add the byte contexts of ``texts``, those of texts not learnt from with a count of zero."""
+    taught = np.array(learn, dtype=bool)
+    for keys, owner in byte_contexts(texts):
+        own = taught[owner]
+        counter.add(*counted(keys[own]))
+        asked, _ = counted(keys[~own])
+        counter.add(asked, np.zeros(len(asked), np.int64))
+
+
+def by_branch(keys: np.ndarray, counts: np.ndarray) -> list[dict]:
+    names = (keys >> np.uint64(8 * (DEPTH + 1 - BRANCH))).astype(np.int64)
+    cuts = np.flatnonzero(np.r_[True, names[1:] != names[:-1]]).tolist() + [len(keys)]
+    return [{"branch": int(names[a]), "keys": packed(keys[a:b]), "counts": packed(counts[a:b])} for a, b in zip(cuts, cuts[1:])]
 
 
 def chunked(docs: DataFrame) -> DataFrame:
-    """Documents (doc_id, text, learn) as chunks of codes into the chunk's own vocabulary, the most frequent word first."""
+    """Documents (doc_id, text, learn) as chunks of codes into the chunk's own vocabulary, the most frequent word first.
+
+    ``branches`` holds the distinct byte contexts of a chunk with their counts in texts to learn from.
+    """
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, number = TaskContext.get().partitionId(), 0
         known, ids, learn, codes, total = {END: 0}, [], [], [], 0
+        contexts, texts, waiting = Counter(), [], 0
 
         def closed() -> pd.DataFrame:
             taught = [c for c, own in zip(codes, learn) if own]
@@ -136,7 +84,8 @@ def chunked(docs: DataFrame) -> DataFrame:
             rank[order] = np.arange(len(order))
             return pd.DataFrame({
                 "chunk": [(task << 32) + number], "doc_ids": [ids], "learn": [learn], "sizes": [[len(c) for c in codes]],
-                "codes": [packed(rank[every])], "words": [[words[i] for i in order]], "counts": [counts[order]]})
+                "codes": [packed(rank[every], "<u4")], "words": [[words[i] for i in order]], "counts": [counts[order]],
+                "branches": [by_branch(*contexts.sums())]})
 
         for batch in batches:
             for doc_id, text, own in zip(batch["doc_id"], batch["text"], batch["learn"]):
@@ -145,42 +94,110 @@ def chunked(docs: DataFrame) -> DataFrame:
                 codes.append(np.array([known.setdefault(w, len(known)) for w in words], dtype="<i4"))
                 ids.append(None if pd.isna(doc_id) else int(doc_id))
                 learn.append(bool(own))
-                total += len(words)
+                texts.append(b" ".join(words))
+                total, waiting = total + len(words), waiting + len(texts[-1])
+                if waiting >= 1 << 21 or total >= CHUNK_TOKENS:
+                    count_contexts(contexts, texts, learn[-len(texts):])
+                    texts, waiting = [], 0
                 if total >= CHUNK_TOKENS:
                     yield closed()
                     known, ids, learn, codes, total, number = {END: 0}, [], [], [], 0, number + 1
+                    contexts = Counter()
         if codes:
+            if texts:
+                count_contexts(contexts, texts, learn[-len(texts):])
             yield closed()
 
     return docs.select("doc_id", "text", "learn").mapInPandas(
-        chunks, "chunk long, doc_ids array<long>, learn array<boolean>, sizes array<int>, codes binary, "
-                "words array<binary>, counts array<long>")
+        chunks, "chunk long, doc_ids array<long>, learn array<boolean>, sizes array<int>, codes binary, words array<binary>, "
+                "counts array<long>, branches array<struct<branch:int,keys:binary,counts:binary>>")
+
+
+def several(branches: Iterable[Branch]) -> Iterator[list[Branch]]:
+    """Whole branches in lists of about KEYS_AT_ONCE keys, each list in order."""
+    ready, size = [], 0
+    for branch in branches:
+        ready.append(branch)
+        size += len(branch[1])
+        if size >= KEYS_AT_ONCE:
+            yield sorted(ready, key=lambda b: b[0])
+            ready, size = [], 0
+    if ready:
+        yield sorted(ready, key=lambda b: b[0])
 
 
-def learn_tree(vocabulary: DataFrame, words: int) -> ContextTree:
-    """The context tree of a ``vocabulary`` of so many distinct ``words``.
+def grown(branches: list[Branch]) -> Branches:
+    return Branches(np.concatenate([keys for _, keys, _ in branches]), np.concatenate([counts for *_, counts in branches]))
 
-    Workers add up the choices of their words; what reaches the driver is bounded by the tree's places.
+
+def rows_of(batches: Iterator[pd.DataFrame], *names: str) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*[batch[n] for n in names]))
+
+
+def learn_tree(contexts: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The stored branches (branch, keys, counts) of ``contexts``, rows of the same columns, and the predictions above them.
+
+    What reaches the driver are sums for 255 choices after each of 256 bytes at most.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        size = (DEPTH + 1) * SLOTS
-        seen, ones, parent = np.zeros(size), np.zeros(size), np.zeros(size, np.int32)
-        for batch in batches:
-            for start in range(0, len(batch), WORDS_AT_ONCE):
-                part = batch.iloc[start:start + WORDS_AT_ONCE]
-                places, bit, _ = choices(list(part["word"]))
-                for depth, own in enumerate(places):
-                    here = slice(depth * SLOTS, (depth + 1) * SLOTS)
-                    seen[here] += np.bincount(own - depth * SLOTS, minlength=SLOTS)
-                    ones[here] += np.bincount(own - depth * SLOTS, bit, SLOTS)
-                    parent[own] = places[depth - 1] if depth else own
-        for used in np.array_split(np.flatnonzero(seen), 16):
-            yield pd.DataFrame({"place": used, "parent": parent[used], "zeros": seen[used] - ones[used], "ones": ones[used]})
-
-    dealt = vocabulary.coalesce(max(1, ceil(words / WORDS_PER_TASK)))
-    nodes = dealt.mapInPandas(count, "place int, parent int, zeros double, ones double").groupBy("place").agg(
-        F.max("parent").alias("parent"), F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow()
-    return ContextTree(*(nodes[c].to_numpy() for c in ("place", "parent", "zeros", "ones")))
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def merged() -> Iterator[Branch]:
+            for branch, rows in groupby(rows_of(batches, "branch", "keys", "counts"), lambda row: row[0]):
+                counter = Counter()
+                for _, keys, counts in rows:
+                    counter.add(unpacked(keys), unpacked(counts).astype(np.int64))
+                yield branch, *counter.sums()
+
+        for branches in several(merged()):
+            for branch, keys, counts in branches:
+                yield pd.DataFrame({"branch": [branch], "keys": [packed(keys)], "counts": [packed(counts)],
+                                    "nearest": [None], "sums": [None]})
+            sums = grown(branches).summary()
+            used = np.flatnonzero(sums[:, 0].any(1))
+            if len(used):
+                none = [None] * len(used)
+                yield pd.DataFrame({"branch": none, "keys": none, "counts": none, "nearest": used,
+                                    "sums": [sums[byte].ravel() for byte in used]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"nearest": rows["nearest"].iloc[:1], "sums": [np.sum(list(rows["sums"]), axis=0)]})
+
+    tree = store(contexts.repartition("branch").sortWithinPartitions("branch").mapInPandas(
+        merge, "branch int, keys binary, counts binary, nearest int, sums array<double>"), "context-tree")
+    sums = np.zeros((256, 3, 256))
+    # At most 256 branches share their nearest byte, and each adds to one row of sums.
+    for row in tree.where("nearest IS NOT NULL").select("nearest", "sums").groupBy("nearest").applyInPandas(
+            add, "nearest int, sums array<double>").collect():
+        sums[row["nearest"]] = np.reshape(row["sums"], (3, 256))
+    return tree.where("branch IS NOT NULL").select("branch", "keys", "counts"), top_predictions(sums)
+
+
+def score_contexts(entries: DataFrame) -> DataFrame:
+    """Log10 probabilities of the bytes of ``entries`` (chunk, branch, keys, counts), as (chunk, keys, scores)."""
+    tree, top = learn_tree(entries.select("branch", "keys", "counts"))
+    top = entries.sparkSession.sparkContext.broadcast(top)
+
+    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stored = ((b, unpacked(k), unpacked(c).astype(np.int64)) for b, k, c in rows_of(batches, "branch", "keys", "counts"))
+        for branches in several(stored):
+            scores, at = grown(branches).log10(top.value).astype("<f4"), 0
+            for branch, keys, _ in branches:
+                yield pd.DataFrame({"chunk": [-1], "branch": [branch], "keys": [packed(keys)],
+                                    "scores": [scores[at:at + len(keys)].tobytes()]})
+                at += len(keys)
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk, data, scores in rows_of(batches, "chunk", "keys", "scores"):
+            keys = unpacked(data)
+            if chunk < 0:
+                known, values = keys, np.frombuffer(scores, "<f4")
+            else:
+                yield pd.DataFrame({"chunk": [chunk], "keys": [data], "scores": [values[np.searchsorted(known, keys)].tobytes()]})
+
+    scored = tree.mapInPandas(predict, "chunk long, branch int, keys binary, scores binary")
+    asked = entries.select("chunk", "branch", "keys", F.lit(None).cast("binary").alias("scores"))
+    # The scores of a branch come first, then the chunks that ask for them, one by one.
+    return scored.union(asked).repartition("branch").sortWithinPartitions("branch", "chunk").mapInPandas(
+        look_up, "chunk long, keys binary, scores binary")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -192,46 +209,39 @@ def score_texts(docs: DataFrame) -> DataFrame:
     from every choice is even.
     """
     chunks = store(chunked(docs.withColumn("learn", F.coalesce("learn", F.lit(False)))), "chunks")
+    contexts = score_contexts(chunks.select("chunk", F.inline("branches")))
     same = Window.partitionBy("word")
-    entries = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "e")).select(
+    words = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("code", "e")).select(
         "chunk", "code", F.col("e.words").alias("word"), F.col("e.counts").alias("own"))
-    entries = store(entries.select("chunk", "code", "word", F.sum("own").over(same).alias("n"), (
+    words = store(words.select("chunk", "code", F.sum("own").over(same).alias("n"), (
         F.row_number().over(same.orderBy("chunk")) == 1).alias("first")), "chunk-words")
-    vocabulary = entries.where("first AND n > 0")
-    distinct, total = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    tree = docs.sparkSession.sparkContext.broadcast(learn_tree(vocabulary.select("word"), distinct))
-
-    new = distinct / (distinct + total) if total else 1.0
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            # The chunks that share a word lie next to each other, so it is scored once.
-            word = batch["word"].to_numpy()
-            start = np.r_[True, word[1:] != word[:-1]]
-            spelt = np.log10(new) + tree.value.log10(list(word[start]))[np.cumsum(start) - 1]
-            recalled = np.log10(np.maximum((1 - new) * batch["n"].to_numpy() / max(total, 1), 1e-300))
-            yield pd.DataFrame({"of_chunk": batch["chunk"], "code": batch["code"], "n": batch["n"],
-                                "score": np.logaddexp(spelt * LN10, recalled * LN10) / LN10})
-
-    held = entries.select("chunk", "code", "word", "n").mapInPandas(score, "of_chunk long, code int, n long, score float")
+    distinct, total = words.where("first AND n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
 
     def add_up(chunk: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-        if not len(chunk):
-            return pd.DataFrame(columns=["doc_id"])
-        row, own = chunk.iloc[0], values.sort_values("code")
-        n = own["n"].to_numpy()
+        row, own = chunk.iloc[0], values[values["keys"].isna()].sort_values("code")
+        n = own["n"].to_numpy(dtype=np.int64)
         plain = np.log10((n + PRIOR) / (total + PRIOR * (distinct + 1)))
-        codes = unpacked(row["codes"])
-        starts = np.cumsum(row["sizes"]) - row["sizes"]
+        codes, words = unpacked(row["codes"], "<u4"), list(row["words"])
+        ends = np.cumsum(row["sizes"])
+        starts = ends - row["sizes"]
         add = lambda v: np.add.reduceat(v[codes], starts)
+        held = values[values["keys"].notna()]
+        places = Places(np.concatenate([unpacked(keys) for keys in held["keys"]]))
+        scores = np.concatenate([np.frombuffer(s, "<f4") for s in held["scores"]])
+        texts = (b" ".join([words[c] for c in codes[a:b].tolist()]) for a, b in zip(starts, ends))
+        score = np.zeros(len(ends))
+        for keys, owner in byte_contexts(texts):
+            score += np.bincount(owner, scores[places.find(keys)], len(ends))
         return pd.DataFrame({
             "doc_id": pd.array(row["doc_ids"], dtype="Int64"), "learn": row["learn"], "n_tokens": row["sizes"],
-            "n_known": add((n > 0).astype(np.int64)), "train_tokens": total, "base_score": add(plain),
-            "score": add(own["score"].to_numpy(dtype=float))})
-
-    return chunks.select("chunk", "doc_ids", "learn", "sizes", "codes").groupBy("chunk").cogroup(
-        held.groupBy("of_chunk")).applyInPandas(add_up, "doc_id long, learn boolean, n_tokens long, n_known long, "
-                                                     "train_tokens long, base_score double, score double")
+            "n_known": add((n > 0).astype(np.int64)), "train_tokens": total, "base_score": add(plain), "score": score})
+
+    none = F.lit(None)
+    values = words.select(F.col("chunk").alias("of_chunk"), "code", "n", none.cast("binary").alias("keys"), none.cast(
+        "binary").alias("scores")).union(contexts.select("chunk", none.cast("int"), none.cast("long"), "keys", "scores"))
+    return chunks.select("chunk", "doc_ids", "learn", "sizes", "codes", "words").groupBy("chunk").cogroup(
+        values.groupBy("of_chunk")).applyInPandas(add_up, "doc_id long, learn boolean, n_tokens long, n_known long, "
+                                                         "train_tokens long, base_score double, score double")
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

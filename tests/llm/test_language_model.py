@@ -4,25 +4,26 @@ from collections import Counter, defaultdict
 from math import isclose, lgamma, log, log10, pi
 
 import numpy as np
+import pytest
 
+from runout.llm import context_tree as ct
 from runout.llm import language_model as lm
 
 
-def direct_log10(counts, word):
+def direct_log10(taught, text):
     """Context-tree weighting by recursion over contexts as byte strings."""
     seen = defaultdict(lambda: [0, 0])
 
-    def nodes(w):
-        spelt = w if w == lm.END else w + b" "
-        padded = bytes(lm.DEPTH) + spelt
-        for i, byte in enumerate(spelt):
+    def nodes(t):
+        padded = ct.BEFORE + t
+        for i, byte in enumerate(t):
             for k in range(7, -1, -1):
-                yield padded[i:i + lm.DEPTH], (256 + byte) >> (k + 1), byte >> k & 1
+                yield padded[i:i + ct.DEPTH], (256 + byte) >> (k + 1), byte >> k & 1
 
-    for w in counts:
-        for context, node, bit in nodes(w):
-            for depth in range(lm.DEPTH + 1):
-                seen[context[lm.DEPTH - depth:], node][bit] += 1
+    for t in taught:
+        for context, node, bit in nodes(t):
+            for depth in range(ct.DEPTH + 1):
+                seen[context[ct.DEPTH - depth:], node][bit] += 1
     below = defaultdict(list)
     for context, node in list(seen):
         if context:
@@ -33,21 +34,21 @@ def direct_log10(counts, word):
         return lgamma(a + .5) + lgamma(b + .5) - lgamma(a + b + 1) - log(pi)
 
     def mixed(context, node):
-        if len(context) == lm.DEPTH:
+        if len(context) == ct.DEPTH:
             return alone((context, node))
         deeper = sum(mixed(c, node) for c in below[context, node])
         return np.logaddexp(alone((context, node)), deeper) - log(2)
 
     total = 0.0
-    for context, node, bit in nodes(word):
+    for context, node, bit in nodes(text):
         one = 0.5
-        for depth in range(lm.DEPTH, -1, -1):
-            own = context[lm.DEPTH - depth:]
+        for depth in range(ct.DEPTH, -1, -1):
+            own = context[ct.DEPTH - depth:]
             if (own, node) not in seen:
                 continue
             a, b = seen[own, node]
             kt = (b + .5) / (a + b + 1)
-            longer = context[lm.DEPTH - depth - 1:] if depth < lm.DEPTH else None
+            longer = context[ct.DEPTH - depth - 1:] if depth < ct.DEPTH else None
             if longer is None or (longer, node) not in seen:
                 one = kt
             else:
@@ -58,42 +59,46 @@ def direct_log10(counts, word):
     return total
 
 
-def test_tree_matches_the_recursion(spark):
-    counts = {b"the": 9, b"then": 2, b"that": 3, b"\xc3\xa9t\xc3\xa9": 1, lm.END: 4}
-    words = spark.createDataFrame([(bytearray(w),) for w in counts], "word binary")
-    tree = lm.learn_tree(words, 5)
-    asked = [*counts, b"them", b"x"]
-    for word, got in zip(asked, tree.log10(asked)):
-        assert isclose(got, direct_log10(counts, word), rel_tol=1e-4), word
+def tokens(text):
+    return (text or "").encode().lower().split() + [lm.END]
 
 
-def tree_nodes(words):
-    places, bit, _ = lm.choices(list(words))
-    parents = np.concatenate([places[:1], places[:-1]])
-    place, at = np.unique(places, return_index=True)
-    ones = np.bincount(places.ravel(), np.tile(bit, lm.DEPTH + 1))[place]
-    return place, parents.ravel()[at], np.bincount(places.ravel())[place] - ones, ones
-
-
-def test_scores_of_documents(spark):
-    texts = ["The cat sat", "the CAT ran\x0b home", None, "", "the dog Été the", "the cat sat"] * 3
+@pytest.mark.parametrize("chunk_tokens", [7, 5_000_000])
+def test_scores_of_documents(spark, monkeypatch, chunk_tokens):
+    monkeypatch.setattr(lm, "CHUNK_TOKENS", chunk_tokens)
+    texts = ["The cat sat", "the CAT ran\x0b home", None, "", "the dog Été the", "the cat sat", "new: 猫"] * 3
     learn = [i % 4 != 0 for i in range(len(texts))]
     rows = [(i if i != 5 else None, t, own, 1.0) for i, (t, own) in enumerate(zip(texts, learn))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean, score double")
-    split = lambda t: (t or "").encode().lower().split() + [lm.END]
-    counts = Counter(w for t, own in zip(texts, learn) if own for w in split(t))
+    taught = [t for t, own in zip(texts, learn) if own]
+    counts = Counter(w for t in taught for w in tokens(t))
     total = counts.total()
     got = {r["doc_id"]: r for r in lm.score_texts(docs).collect()}
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
-        r = got[i if i != 5 else None]
-        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (
-            len(split(text)), sum(counts[w] > 0 for w in split(text)), total)
-        assert isclose(r["base_score"], sum(log10((counts[w] + .1) / (total + .1 * (len(counts) + 1))) for w in split(text)))
-        assert r["score"] < 0
-    tree, new = lm.ContextTree(*tree_nodes(counts)), len(counts) / (len(counts) + total)
-    words = split(texts[0])
-    expected = sum(log10(new * 10 ** s + (1 - new) * counts[w] / total) for w, s in zip(words, tree.log10(words)))
-    assert isclose(got[0]["score"], expected, rel_tol=1e-5)
+        r, words = got[i if i != 5 else None], tokens(text)
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(counts[w] > 0 for w in words), total)
+        assert isclose(r["base_score"], sum(log10((counts[w] + .1) / (total + .1 * (len(counts) + 1))) for w in words))
+        if i < 7:
+            assert isclose(r["score"], direct_log10([b" ".join(tokens(t)) for t in taught], b" ".join(words)), rel_tol=1e-5)
+
+
+def test_tables_without_anything_to_learn(spark):
+    docs = spark.createDataFrame([(1, "ab", False), (2, None, None)], "doc_id long, text string, learn boolean")
     assert lm.score_texts(docs.limit(0)).count() == 0
-    assert lm.score_texts(docs.withColumn("learn", docs.score < 0)).count() == len(texts)
+    got = {r["doc_id"]: r["score"] for r in lm.score_texts(docs).collect()}
+    assert isclose(got[1], 4 * 8 * log10(.5), rel_tol=1e-6) and isclose(got[2], 8 * log10(.5), rel_tol=1e-6)
+
+
+def test_long_texts_are_counted_in_pieces(monkeypatch):
+    texts = [b"abc" * 40, b"", b"x", b"hello there " * 9]
+    whole = [np.concatenate(part) for part in zip(*ct.byte_contexts(texts))]
+    monkeypatch.setattr(ct, "PIECE", 17)
+    pieces = [np.concatenate(part) for part in zip(*ct.byte_contexts(texts))]
+    assert all((a == b).all() for a, b in zip(whole, pieces)) and len(whole[0]) == sum(map(len, texts))
+    keys, counts = ct.counted(whole[0])
+    counter = ct.Counter()
+    for part in np.array_split(whole[0], 9):
+        counter.add(*ct.counted(part))
+    assert all((a == b).all() for a, b in zip(counter.sums(), (keys, counts)))
+    assert (keys[ct.Places(keys).find(whole[0])] == whole[0]).all()
