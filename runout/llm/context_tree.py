@@ -19,7 +19,7 @@ BRANCH = 2
 """Nearest bytes that name a branch of the tree.  Above the branches lie 257 contexts at most."""
 BEFORE = b"\n" * DEPTH
 """What stands before each text."""
-PIECE = 2_000_000
+PIECE = 500_000
 """Bytes turned into numbers at once."""
 MIX = np.uint64(0x9E3779B97F4A7C15)
 """An odd number near 2^64 divided by the golden ratio: products with it spread keys over a table."""
@@ -169,40 +169,44 @@ class Branches:
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        self.levels, self.shorter = [], []
-        for depth in range(DEPTH, BRANCH - 1, -1):
-            level = [Nodes(keys, counts, bits) for bits in range(8)]
-            if self.levels:
-                for own, longer in zip(level, self.levels[-1]):
-                    deeper = np.bincount(own.of[back[longer.start]], longer.log, len(own.start))
-                    own.log, own.weight = mixed(own.log, deeper)
-            self.levels.append(level)
-            if depth > BRANCH:
-                keys, back = np.unique(keys >> np.uint64(16) << np.uint64(8) | keys & np.uint64(255), return_inverse=True)
-                counts = np.bincount(back, counts).astype(np.int64)
-                self.shorter.append(back)
-        nearest = (keys >> np.uint64(8 * BRANCH)).astype(np.int64)
-        self.nearest = [nearest[nodes.start] for nodes in self.levels[-1]]
+        self.counts, self.shorter = [(keys, counts)], []
+        for _ in range(BRANCH, DEPTH):
+            keys, back = np.unique(keys >> np.uint64(16) << np.uint64(8) | keys & np.uint64(255), return_inverse=True)
+            counts = np.bincount(back, counts).astype(np.int64)
+            self.counts.append((keys, counts))
+            self.shorter.append(back)
+        self.nearest = (keys >> np.uint64(8 * BRANCH)).astype(np.int64)
+
+    def _levels(self, bits: int) -> list[Nodes]:
+        """The nodes at which so many bits are known, the longest contexts first.  Those of other bits never meet them."""
+        levels = [Nodes(*self.counts[0], bits)]
+        for (keys, counts), back in zip(self.counts[1:], self.shorter):
+            own, longer = Nodes(keys, counts, bits), levels[-1]
+            own.log, own.weight = mixed(own.log, np.bincount(own.of[back[longer.start]], longer.log, len(own.start)))
+            levels.append(own)
+        return levels
 
     def summary(self) -> np.ndarray:
         """Per nearest byte and each of the 255 choices: how often it was seen, how often it was one, its log probability."""
         out = np.zeros((3, 1 << 16))
-        for nodes, nearest in zip(self.levels[-1], self.nearest):
+        for bits in range(8):
+            nodes = self._levels(bits)[-1]
             for row, values in zip(out, (nodes.seen, nodes.ones, nodes.log)):
-                row += np.bincount(nearest << 8 | nodes.id, values, 1 << 16)
+                row += np.bincount(self.nearest[nodes.start] << 8 | nodes.id, values, 1 << 16)
         return out.reshape(3, 256, 256).transpose(1, 0, 2)
 
     def log10(self, top: np.ndarray) -> np.ndarray:
         """Log10 probability of the byte of each key, given the predictions ``top`` after the nearest byte alone."""
-        total = 0.0
+        total = np.zeros(len(self.counts[0][0]))
         for bits in range(8):
-            nodes = self.levels[-1][bits]
-            state = predictions(top[self.nearest[bits], :, nodes.id].T, nodes.seen, nodes.ones, nodes.weight)
-            for level, back in zip(self.levels[-2::-1], self.shorter[::-1]):
-                parent, nodes = nodes, level[bits]
+            levels = self._levels(bits)
+            nodes = levels.pop()
+            state = predictions(top[self.nearest[nodes.start], :, nodes.id].T, nodes.seen, nodes.ones, nodes.weight)
+            for back in reversed(self.shorter):
+                parent, nodes = nodes, levels.pop()
                 state = predictions(state[:, parent.of[back[nodes.start]]], nodes.seen, nodes.ones, nodes.weight)
             one = state[0][nodes.of]
-            total = total + np.log10(np.where(nodes.bit, one, 1 - one))
+            total += np.log10(np.where(nodes.bit, one, 1 - one))
         return total
 
 

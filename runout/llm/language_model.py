@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import store
-from .context_tree import BRANCH, DEPTH, Branches, Counter, Places, byte_contexts, counted, top_predictions
+from .context_tree import BRANCH, DEPTH, PIECE, Branches, Counter, Places, byte_contexts, counted, top_predictions
 
 CHUNK_TOKENS = 5_000_000
 """Tokens after which a chunk is closed.  Larger chunks repeat fewer words and contexts of each other."""
-KEYS_AT_ONCE = 500_000
+KEYS_AT_ONCE = 200_000
 """Contexts from which a tree is built at once.  A larger branch is still built whole."""
 END = b"\n"
 """What ends a text; no word can hold it."""
@@ -96,7 +96,7 @@ def chunked(docs: DataFrame) -> DataFrame:
                 learn.append(bool(own))
                 texts.append(b" ".join(words))
                 total, waiting = total + len(words), waiting + len(texts[-1])
-                if waiting >= 1 << 21 or total >= CHUNK_TOKENS:
+                if waiting >= PIECE or total >= CHUNK_TOKENS:
                     count_contexts(contexts, texts, learn[-len(texts):])
                     texts, waiting = [], 0
                 if total >= CHUNK_TOKENS:
