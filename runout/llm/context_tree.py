@@ -103,7 +103,7 @@ class Counter:
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self.parts.append((keys, counts))
         self.size += len(keys)
-        if self.size > 2 * self.distinct + PIECE:
+        if self.size > 1.25 * self.distinct + PIECE:
             self.sums()
 
     def sums(self) -> tuple[np.ndarray, np.ndarray]:
