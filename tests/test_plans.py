@@ -10,6 +10,7 @@ from .conftest import data_root
 
 JOBS = [
     "spectral_features",
+    "extended_features",
 ]
 
 
