@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from runout.operators import splits
 from runout.plans import extended_jobs
+from runout.plans.common import sales_panel
 
 from .conftest import data_root
 
@@ -21,3 +23,9 @@ def test_sales_are_shuffled_and_sorted_once(spark, job):
     steps = re.findall(r"(?:\+- |^)\s*(?:\*\(\d+\) )?(\w+)", plan, re.M)
     assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1), plan
     assert "ObjectHashAggregate" not in steps, plan
+
+
+def test_holdout_split_keeps_the_order_of_the_panel(spark):
+    split = splits.holdout_split(sales_panel(spark, f"{data_root()}/sf0.001"))
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"[ )]Sort \[", plan)) == 1, plan
