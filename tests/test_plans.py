@@ -13,6 +13,7 @@ from .conftest import data_root
 JOBS = [
     "spectral_features",
     "extended_features",
+    "run_features",
 ]
 
 
