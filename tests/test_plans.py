@@ -14,6 +14,7 @@ JOBS = [
     "spectral_features",
     "extended_features",
     "run_features",
+    "entropy_features",
 ]
 
 
