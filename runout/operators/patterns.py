@@ -1,47 +1,23 @@
 """Per-series features that compare days with each other: repeating patterns, changes
 inside a corridor, and trends from one chunk of days to the next.
 
-They need matrices of day pairs, for which Spark has no expression.  Series of equal length
-are worked on together, so a worker runs a few array operations per batch, not a loop per series.
+They need matrices of day pairs, for which Spark has no expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
+from .batches import by_length
+
 TOLERANCE = 1e-9
 SAMPLE_SHARE = 0.2
 APPROX_PERCENTS = (10, 30, 50, 70, 90)
 QUANTILES = (0, 20, 40, 60, 80, 100)
 CHUNK_SIZES = (5, 10, 50)
-SERIES_AT_ONCE = 512
-
-
-def by_length(series: DataFrame, compute: Callable[[np.ndarray], list[tuple]], keys: dict[str, str],
-              values: tuple[str, ...]) -> DataFrame:
-    """Run ``compute`` on series (sku, measure, x), one row of the given array each, all of one length.
-
-    It returns (key values, value columns) per output row, the columns having an entry per series.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            length = batch["x"].map(len)
-            for _, same in batch.groupby(length):
-                for start in range(0, len(same), SERIES_AT_ONCE):
-                    some = same.iloc[start:start + SERIES_AT_ONCE]
-                    x = np.array(some["x"].tolist(), dtype=float).reshape(len(some), -1)
-                    for key, columns in compute(x):
-                        yield pd.DataFrame({"sku": some["sku"], "measure": some["measure"]} | dict(zip(keys, key)) | {
-                            c: pd.Series(v, index=some.index).astype(object).where(~np.isnan(v), None)
-                            for c, v in zip(values, columns)})
-
-    schema = ["sku long", "measure string", *(f"{k} {t}" for k, t in keys.items()), *(f"{v} double" for v in values)]
-    return series.select("sku", "measure", "x").mapInPandas(run, ", ".join(schema))
 
 
 def entropies(x: np.ndarray) -> list[tuple]:
@@ -75,7 +51,8 @@ def template_entropy(series: DataFrame) -> DataFrame:
     ``sample_entropy`` is null when no pattern repeats; ``approx_entropy_q`` takes values within q %
     of the series' spread as equal.
     """
-    return by_length(series, entropies, {}, ("sample_entropy", *(f"approx_entropy_{q}" for q in APPROX_PERCENTS)))
+    return by_length(series, entropies, {}, dict.fromkeys(
+        ["sample_entropy", *(f"approx_entropy_{q}" for q in APPROX_PERCENTS)], "double"))
 
 
 def corridors(x: np.ndarray) -> list[tuple]:
@@ -102,7 +79,8 @@ def corridors(x: np.ndarray) -> list[tuple]:
 def corridor_changes(series: DataFrame) -> DataFrame:
     """Mean and variance of day-to-day changes whose two days both lie between two quantiles of the
     series, and of their absolute values; 0 without such a change, null without values."""
-    return by_length(series, corridors, {"low": "int", "high": "int"}, ("mean", "var", "abs_mean", "abs_var"))
+    return by_length(series, corridors, {"low": "int", "high": "int"}, dict.fromkeys(
+        ["mean", "var", "abs_mean", "abs_var"], "double"))
 
 
 def chunk_lines(x: np.ndarray) -> list[tuple]:
@@ -118,7 +96,7 @@ def chunk_lines(x: np.ndarray) -> list[tuple]:
             y = np.stack([getattr(c, name)(axis=1) for c in chunks], axis=1)
             t = np.arange(y.shape[1]) - (y.shape[1] - 1) / 2
             off = y - y.mean(axis=1, keepdims=True)
-            sxx, syy, sxy = (t**2).sum(), (off**2).sum(axis=1), off @ t
+            sxx, syy, sxy = (t**2).sum(), (off**2).sum(axis=1), (off * t).sum(axis=1)
             flat = np.ptp(y, axis=1) <= TOLERANCE
             slope = np.where(flat, 0, sxy / sxx)
             r = np.where(flat, 0, np.clip(sxy / np.sqrt(sxx * np.where(flat, 1, syy)), -1, 1))
@@ -134,4 +112,5 @@ def chunk_trends(series: DataFrame) -> DataFrame:
 
     The last chunk may be shorter.  Null when the series fills one chunk at most.
     """
-    return by_length(series, chunk_lines, {"size": "int", "statistic": "string"}, ("slope", "intercept", "r", "stderr"))
+    return by_length(series, chunk_lines, {"size": "int", "statistic": "string"}, dict.fromkeys(
+        ["slope", "intercept", "r", "stderr"], "double"))

@@ -15,6 +15,7 @@ JOBS = [
     "extended_features",
     "run_features",
     "entropy_features",
+    "template_entropy",
 ]
 
 
