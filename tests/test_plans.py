@@ -16,6 +16,7 @@ JOBS = [
     "run_features",
     "entropy_features",
     "template_entropy",
+    "distribution_features",
 ]
 
 
