@@ -17,6 +17,7 @@ JOBS = [
     "entropy_features",
     "template_entropy",
     "distribution_features",
+    "lag_features",
 ]
 
 
