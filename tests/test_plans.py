@@ -18,6 +18,7 @@ JOBS = [
     "template_entropy",
     "distribution_features",
     "lag_features",
+    "corridor_changes",
 ]
 
 
