@@ -19,6 +19,7 @@ JOBS = [
     "distribution_features",
     "lag_features",
     "corridor_changes",
+    "chunk_trends",
 ]
 
 
