@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from runout.operators import panel as pn
 from runout.operators import splits
 from runout.plans import extended_jobs
 from runout.plans.common import sales_panel
@@ -36,3 +37,18 @@ def test_holdout_split_keeps_the_order_of_the_panel(spark):
     split = splits.holdout_split(sales_panel(spark, f"{data_root()}/sf0.001"))
     plan = split._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"[ )]Sort \[", plan)) == 1, plan
+
+
+LARGE = ["run_features"]
+
+
+@pytest.mark.parametrize("job", LARGE)
+def test_partitions_of_large_tables_are_not_merged(spark, monkeypatch, job):
+    """Spark merges partitions by their compressed size, which says little about the memory that sorting them takes."""
+    def dealt():
+        plan = getattr(extended_jobs, job)(spark, f"{data_root()}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        return re.findall(r"hashpartitioning\(sku#\d+L?, (\d+)\), (\w+)", plan)
+
+    assert dealt() == [("8", "REPARTITION_BY_COL")]
+    monkeypatch.setattr(pn, "ROWS_IN_MEMORY", 1000)
+    assert dealt() == [("20", "REPARTITION_BY_NUM")]
