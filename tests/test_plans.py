@@ -39,7 +39,7 @@ def test_holdout_split_keeps_the_order_of_the_panel(spark):
     assert len(re.findall(r"[ )]Sort \[", plan)) == 1, plan
 
 
-LARGE = ["run_features", "entropy_features", "corridor_changes"]
+LARGE = ["run_features", "entropy_features", "corridor_changes", "chunk_trends"]
 
 
 @pytest.mark.parametrize("job", LARGE)
