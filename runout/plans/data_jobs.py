@@ -11,6 +11,7 @@ from ..functions.expr import tie_key_sql
 from ..operators import panel as pn
 from ..operators import series as sr
 from ..operators import splits as sp
+from ..operators import summaries as sm
 from ..session import output_path, write_and_reload
 from ..sources.tables import load
 from ..spec import ATTRIBUTES, DEMAND, HORIZON, MEASURES, MIN_HISTORY, SEED
@@ -212,6 +213,10 @@ def _long(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.measure_long(sales_panel(spark, data_dir, list(MEASURES)))
 
 
+def _summaries(spark: SparkSession, data_dir: str, families: list[str]) -> DataFrame:
+    return sm.by_measure(sm.summarize(sales_panel(spark, data_dir, list(MEASURES)), families))
+
+
 def basic_stats(spark, data_dir):
     return sr.basic_stats(_long(spark, data_dir))
 
@@ -241,7 +246,7 @@ def change_stats(spark, data_dir):
 
 
 def tail_stats(spark, data_dir):
-    return sr.tail_stats(_long(spark, data_dir))
+    return sr.tail_rows(_summaries(spark, data_dir, ["last_3", "last_5"]))
 
 
 def weekday_profile(spark, data_dir):

@@ -6,7 +6,7 @@ import pytest
 
 from runout.operators import panel as pn
 from runout.operators import splits
-from runout.plans import extended_jobs
+from runout.plans import data_jobs, extended_jobs
 from runout.plans.common import sales_panel
 
 from .conftest import data_root
@@ -24,9 +24,14 @@ JOBS = [
 ]
 
 
-@pytest.mark.parametrize("job", JOBS)
+SUMMARIES = [
+    "tail_stats",
+]
+
+
+@pytest.mark.parametrize("job", JOBS + SUMMARIES)
 def test_sales_are_shuffled_and_sorted_once(spark, job):
-    result = getattr(extended_jobs, job)(spark, f"{data_root()}/sf0.001")
+    result = getattr(data_jobs if job in SUMMARIES else extended_jobs, job)(spark, f"{data_root()}/sf0.001")
     plan = result._jdf.queryExecution().executedPlan().toString()
     steps = re.findall(r"(?:\+- |^)\s*(?:\*\(\d+\) )?(\w+)", plan, re.M)
     assert (steps.count("Exchange"), steps.count("Sort")) == (1, 1), plan
