@@ -250,11 +250,11 @@ def tail_stats(spark, data_dir):
 
 
 def weekday_profile(spark, data_dir):
-    return sr.weekday_profile(_long(spark, data_dir))
+    return sr.bucket_rows(_summaries(spark, data_dir, ["weekday_profile"]), "weekday_profile")
 
 
 def month_week_profile(spark, data_dir):
-    return sr.month_week_profile(_long(spark, data_dir))
+    return sr.bucket_rows(_summaries(spark, data_dir, ["month_week_profile"]), "month_week_profile")
 
 
 def profile_extremes(spark, data_dir):

@@ -26,6 +26,8 @@ JOBS = [
 
 SUMMARIES = [
     "tail_stats",
+    "weekday_profile",
+    "month_week_profile",
 ]
 
 
