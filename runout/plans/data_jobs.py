@@ -258,7 +258,7 @@ def month_week_profile(spark, data_dir):
 
 
 def profile_extremes(spark, data_dir):
-    return sr.profile_extremes(_long(spark, data_dir))
+    return sr.extreme_rows(_summaries(spark, data_dir, ["weekday_profile", "month_week_profile"]))
 
 
 

@@ -28,6 +28,7 @@ SUMMARIES = [
     "tail_stats",
     "weekday_profile",
     "month_week_profile",
+    "profile_extremes",
 ]
 
 
