@@ -242,7 +242,7 @@ def linear_trend(spark, data_dir):
 
 
 def change_stats(spark, data_dir):
-    return sr.change_stats(_long(spark, data_dir))
+    return sr.change_rows(_summaries(spark, data_dir, ["change", "abs_change"]))
 
 
 def tail_stats(spark, data_dir):

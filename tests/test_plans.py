@@ -25,6 +25,7 @@ JOBS = [
 
 
 SUMMARIES = [
+    "change_stats",
     "tail_stats",
     "weekday_profile",
     "month_week_profile",
