@@ -6,7 +6,7 @@ import pytest
 
 from runout.operators import panel as pn
 from runout.operators import splits
-from runout.plans import data_jobs, extended_jobs
+from runout.plans import data_jobs, extended_jobs, prepare_jobs
 from runout.plans.common import sales_panel
 
 from .conftest import data_root
@@ -61,3 +61,9 @@ def test_partitions_of_large_tables_are_not_merged(spark, monkeypatch, job):
     assert dealt() == [("8", "REPARTITION_BY_COL")]
     monkeypatch.setattr(pn, "ROWS_IN_MEMORY", 1000)
     assert dealt() == [("20", "REPARTITION_BY_NUM")]
+
+
+def test_cover_features_reads_the_sales_once(spark):
+    """Its statistics are fitted on stored rows, so the result does not depend on the sales any more."""
+    files = prepare_jobs.cover_features(spark, f"{data_root()}/sf0.001").inputFiles()
+    assert files and not [f for f in files if "daily_sales" in f]
