@@ -2,20 +2,21 @@
 
 A SKU's group is its listing's ``item_domain_id``; a null category is the
 group 'None'.  One category may hold a large share of all rows, so every
-group statistic is an aggregate with map-side partial aggregation (exact
-medians use percentile buffers of value counts), never a collection of a
-group's rows.  Daily tables have one row per (group, date, measure) and stay
+group statistic is an aggregate with map-side partial aggregation, never a
+collection of a group's rows.  Calendar profiles and their exact medians
+come from counts of distinct values, dealt out by ranges.  Daily tables have one row per (group, date, measure) and stay
 small: they are bounded by the number of categories times the days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import week_of_month, weekday
 from ..functions.expr import tie_key
-from ..functions.stats import bucketed_stat_blocks, stat_block, trend_aggregates, trend_from_aggregates
+from ..functions.stats import STAT_FIELDS, stat_block, trend_aggregates, trend_from_aggregates
+from ..session import store
 from ..spec import GROUP, MEASURES
 from .series import series_mode
 
@@ -58,14 +59,71 @@ def group_trend(daily: DataFrame) -> DataFrame:
             .select(GROUP, "measure", *trend_from_aggregates()))
 
 
+def value_counts(long: DataFrame) -> DataFrame:
+    """Distinct values of each group and measure, with how often they occur: ``n0`` on all days, ``n1`` to ``n7``
+    per weekday and ``n8`` to ``n11`` per week of the month.
+
+    Ranges of values (``_range``, in order) are stored together, so a large group is spread over many tasks.  A
+    null value is kept with counts of 0.
+    """
+    days = [F.lit(True), *[weekday("date") == b for b in range(7)], *[week_of_month("date") == b for b in range(4)]]
+    counts = long.groupBy(GROUP, "measure", "value").agg(*[
+        F.count_if(d & F.col("value").isNotNull()).alias(f"n{i}") for i, d in enumerate(days)])
+    dealt = counts.repartitionByRange(GROUP, "measure", "value").withColumn("_range", F.spark_partition_id())
+    return store(dealt, "group-value-counts")
+
+
+def group_profiles(long: DataFrame) -> DataFrame:
+    """Per group and measure the summary statistics of all its values (``all``), and of those on each weekday and
+    in each week of the month (``weekday_profile`` and ``month_week_profile``, arrays with an entry per bucket).
+
+    Each range of values is summed up first.  That gives the mean, and the rank at which a range starts, from
+    which the second pass takes deviations and finds the medians.
+    """
+    key, v, counts = [GROUP, "measure"], F.col("value"), value_counts(long)
+    names = [c for c in counts.columns if c not in (*key, "value", "_range")]
+    parts, totals, before, found, blocks = [], [], [], [], []
+    earlier = Window.partitionBy(*key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    for n in names:
+        c, x = F.col(n), F.when(F.col(n) > 0, v)
+        parts += [F.sum(c).alias(n), F.sum(x * c).alias(f"{n}_sum"), F.min(x).alias(f"{n}_min"),
+                  F.max(x).alias(f"{n}_max"), F.sum(x * x * c).alias(f"{n}_energy"),
+                  F.sum(F.when(v == 0, c).otherwise(0)).alias(f"{n}_zeros")]
+        totals += [F.sum(n).alias(f"{n}_all"), F.min(f"{n}_min").alias(f"{n}_min"), F.max(f"{n}_max").alias(f"{n}_max"),
+                   *[F.sum(f"{n}_{f}").alias(f"{n}_{f}") for f in ("sum", "energy", "zeros")]]
+        before.append(F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"{n}_before"))
+        # Equal values have no spread; their sum over their number can miss them by a rounding step.
+        whole, low, high = F.col(f"{n}_all"), F.col(f"{n}_min"), F.col(f"{n}_max")
+        mean = F.try_divide(F.col(f"{n}_sum"), whole)
+        off = x - F.when(low == high, low).otherwise(mean)
+        end = F.col(f"{n}_before") + F.col(f"{n}_upto")
+        at = lambda rank: F.max(F.when((rank < end) & (rank >= end - c), v))
+        found += [F.sum(off * off * c).alias(f"{n}_squares"), at(F.floor((whole - 1) / 2)).alias(f"{n}_lower"),
+                  at(F.floor(whole / 2)).alias(f"{n}_upper")]
+        var = F.try_divide(F.col(f"{n}_squares"), whole)
+        stats = {"sum": F.col(f"{n}_sum"), "mean": mean, "median": 0.5 * F.col(f"{n}_lower") + 0.5 * F.col(f"{n}_upper"),
+                 "std": F.sqrt(var), "var": var, "min": low, "max": high, "abs_energy": F.col(f"{n}_energy")}
+        stats = {f: F.coalesce(s, F.lit(0.0)) for f, s in stats.items()} | {
+            "var_gt_std": F.coalesce(var > F.lit(1.0 + 1e-12), F.lit(False)), "zeros": F.col(f"{n}_zeros"),
+            "non_zeros": whole - F.col(f"{n}_zeros")}
+        blocks.append([stats[f].alias(f) for f in STAT_FIELDS])
+    ranges = counts.groupBy(*key, "_range").agg(*parts)
+    whole = ranges.groupBy(*key).agg(*totals)
+    upto = Window.partitionBy(*key, "_range").orderBy("value")
+    ranked = (counts.select("*", *[F.sum(n).over(upto).alias(f"{n}_upto") for n in names])
+              .join(ranges.select(*key, "_range", *before), [*key, "_range"]).join(whole, key))
+    buckets = [F.struct(F.lit(b).alias("bucket"), *s) for b, s in zip([*range(7), *range(4)], blocks[1:])]
+    return ranked.groupBy(*key).agg(*found).join(whole, key).select(
+        *key, F.struct(*blocks[0]).alias("all"), F.array(*buckets[:7]).alias("weekday_profile"),
+        F.array(*buckets[7:]).alias("month_week_profile"))
+
+
 def group_calendar_profile(long: DataFrame) -> DataFrame:
-    agg = long.groupBy(GROUP, "measure").agg(
-        bucketed_stat_blocks("value", weekday("date"), 7, "bucket", CALENDAR_FIELDS).alias("weekday"),
-        bucketed_stat_blocks("value", week_of_month("date"), 4, "bucket", CALENDAR_FIELDS).alias("month_week"))
-    profiles = F.concat(
-        F.transform("weekday", lambda s: F.struct(F.lit("weekday").alias("profile"), s.alias("s"))),
-        F.transform("month_week", lambda s: F.struct(F.lit("month_week").alias("profile"), s.alias("s"))))
-    return (agg.select(GROUP, "measure", F.explode(profiles).alias("_p"))
+    def named(profile: str) -> Column:
+        return F.transform(f"{profile}_profile", lambda s: F.struct(F.lit(profile).alias("profile"), s.alias("s")))
+
+    return (group_profiles(long)
+            .select(GROUP, "measure", F.explode(F.concat(named("weekday"), named("month_week"))).alias("_p"))
             .select(GROUP, "measure", "_p.profile", "_p.s.bucket", *[F.col(f"_p.s.{f}").alias(f) for f in CALENDAR_FIELDS]))
 
 

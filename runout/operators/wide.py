@@ -26,13 +26,13 @@ Feature = tuple[Column, str, str, str, tuple[str, ...]]
 """Value, name below the measure, role, family, and the names that add up to its whole."""
 
 
-def block(values: Column | None, prefix: str, family: str = "", suffix: str = "", fixed: bool = False) -> list[Feature]:
+def block(values: Column, prefix: str, family: str = "", suffix: str = "", fixed: bool = False) -> list[Feature]:
     """A block of summary statistics; totals over a ``fixed`` number of rows are plain numbers."""
     whole = (f"{prefix}__zeros{suffix}", f"{prefix}__non_zeros{suffix}")
     out = []
     for f in STAT_FIELDS:
         role = STAT_ROLES.get(f, "number")
-        out.append((F.col(f) if values is None else values[f], f"{prefix}__{f}{suffix}",
+        out.append((values[f], f"{prefix}__{f}{suffix}",
                     "number" if fixed and role == "total" else role, family, whole if role == "count" else ()))
     return out
 
@@ -129,8 +129,8 @@ def group_features(panel_grouped: DataFrame) -> DataFrame:
     """Every category family of each measure, one row per category."""
     long = gr.group_long(panel_grouped)
     daily = gr.group_daily(long)
-    agg = long.groupBy(GROUP, "measure").agg(*sr.stat_block_aggs(), *sr.weekday_aggs(), *sr.month_week_aggs())
-    features = block(None, "all", "group") + profiles("group")
+    agg = gr.group_profiles(long)
+    features = block(F.col("all"), "all", "group") + profiles("group")
     for part in (gr.group_trend(daily), gr.group_zero_days(daily), gr.group_level_extremes(daily),
                  gr.group_dispersion_extremes(daily)):
         names = [c for c in part.columns if c not in (GROUP, "measure")]
