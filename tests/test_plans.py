@@ -48,6 +48,13 @@ def test_holdout_split_keeps_the_order_of_the_panel(spark):
     assert len(re.findall(r"[ )]Sort \[", plan)) == 1, plan
 
 
+def test_folds_read_the_panel_once_besides_the_demand(spark):
+    """The marks come from the rows themselves, not from a join of the panel with its own split."""
+    marked = splits.build_folds(sales_panel(spark, f"{data_root()}/sf0.001"))["panel"]
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet", plan)) == 2, plan
+
+
 LARGE = ["run_features", "entropy_features", "corridor_changes", "chunk_trends"]
 
 
