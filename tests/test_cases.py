@@ -231,6 +231,20 @@ def test_tune_blend_matches_brute_force(spark):
     assert [got["weights"]["a"], got["weights"]["b"]] == w and (got["alpha"], got["threshold"]) == (a, th)
 
 
+def test_few_blends_are_scored_on_every_request(spark):
+    rng = np.random.default_rng(5)
+    f, t = rng.dirichlet(np.ones(30) * 0.5, size=(40, 2)), rng.integers(0, 30, 40)
+    f[0, 0] *= 3  # its totals are far apart
+    rows = [([[float(x) for x in m] for m in f[i]], int(t[i])) for i in range(40)]
+    matrix = spark.createDataFrame(rows, "forecasts array<array<double>>, target_day int")
+    weights, grid = en.weight_grid(2, 6), en.sharpening_grid(3)
+    kept = en.promising(matrix, weights, grid, 16)
+    _, w, a, th = brute_force_blend(f, t, 6, 3)
+    best = next(g for g, (x, y) in enumerate(grid) if (x, y) == (round(a, 10), round(th, 10)))
+    assert w in weights[kept[best]].tolist()
+    assert sum(map(len, kept.values())) <= len(weights) * len(grid) / 20
+
+
 def test_forecast_matrix_round_trip(spark, tmp_path):
     from runout.sources.forecast_files import read_forecast_matrix, write_forecast_matrix
     rows = [(i * 7 + 3, [round((i + k) % 5 / 10, 4) for k in range(30)]) for i in range(50)]
